@@ -299,3 +299,106 @@ def approx_play_length_quantiles(spark, folder):
 
 def approx_top_songs(spark, folder):
     return approx.approx_top_songs(_events(spark, folder))
+
+
+# ---------------------------------------------------------------- warehouse writes
+
+def _warehouse(spark, buckets: int | None = None) -> "Warehouse":
+    from tunestar.plans.warehouse import Warehouse
+    from tunestar.session import new_workspace, tune
+
+    tune(spark)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    return Warehouse.create(spark, new_workspace(spark, "warehouse"), buckets=n).reset()
+
+
+def run_load(spark, folder):
+    """The nightly job on a reset warehouse: stage, build the star, count six tables."""
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    return wh.counts(specs.COUNTED)
+
+
+def build_star(spark, folder):
+    """Stage both inputs, then append users, songs, artists, time and songplays."""
+    wh = _warehouse(spark)
+    ev, so = tables.listen_events(spark, folder), tables.song_records(spark, folder)
+    wh.load(ev, so, steps=("staging_events", "staging_songs"))
+    wh.load(ev, so, steps=specs.STAR_WRITE_ORDER)
+    return wh.counts(("songplays", "users", "songs", "artists", "time"))
+
+
+def rerun_without_reset(spark, folder):
+    """Two whole loads on one warehouse with nothing cleared between them."""
+    wh = _warehouse(spark)
+    ev, so = tables.listen_events(spark, folder), tables.song_records(spark, folder)
+    wh.load(ev, so)
+    wh.load(ev, so)
+    return wh.counts(specs.CREATE_ORDER)
+
+
+def resume_after_stop(spark, folder, stop_after: str = "artists"):
+    """A load stopped after ``stop_after``, then restarted with the same run id."""
+    import uuid
+
+    wh = _warehouse(spark)
+    ev, so = tables.listen_events(spark, folder), tables.song_records(spark, folder)
+    run_id = uuid.uuid4().hex
+    wh.resumable_load(run_id, ev, so, until=stop_after)
+    wh.resumable_load(run_id, ev, so)
+    return wh.counts(specs.CREATE_ORDER)
+
+
+def incremental_file_load(spark, folder, batches: int = 4):
+    """Log files loaded batch by batch in name order, one batch offered twice."""
+    wh = _warehouse(spark)
+    ev, so = tables.listen_events(spark, folder), tables.song_records(spark, folder)
+    wh.load(ev, so, steps=("staging_songs", "songs", "artists"))
+    # File names are delivery metadata (one per delivered file), not rows.
+    names = sorted(r[0] for r in ev.select("source_file").distinct().collect())
+    size = max(1, -(-len(names) // batches))
+    groups = [names[i:i + size] for i in range(0, len(names), size)]
+    offered = groups[:2] + groups[1:2] + groups[2:]
+    for group in offered:
+        wh.load_files(ev.where(F.col("source_file").isin(group)))
+    return wh.counts(("staging_events", "users", "time", "songplays"))
+
+
+def write_staging_tables(spark, folder):
+    """Both staging tables stored compressed; counts read back from storage."""
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder), steps=("staging_events", "staging_songs"))
+    return wh.counts(("staging_events", "staging_songs"))
+
+
+def write_staging_interleaved(spark, folder):
+    """Staged log rows stored in Z-order over page, ts, artist, userId and song."""
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder), steps=("staging_events",))
+    return wh.table("staging_events")
+
+
+def write_dimensions_by_key(spark, folder):
+    """The four dimensions stored in key buckets, sorted by their sort keys."""
+    from tunestar.functions.dates import format_millis
+
+    wh = _warehouse(spark)
+    ev, so = tables.listen_events(spark, folder), tables.song_records(spark, folder)
+    wh.load(ev, so, steps=("staging_events", "staging_songs", "users", "songs", "artists", "time"))
+    parts = []
+    for name in ("users", "songs", "artists", "time"):
+        spec = specs.ALL_TABLES[name]
+        key = F.col(spec.key)
+        text = format_millis(key) if spec.column(spec.key).type == specs.TIMESTAMP else key.cast("string")
+        parts.append(wh.table(name).select(F.lit(name).alias("table_name"), text.alias("key_value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_fact_sorted(spark, folder):
+    """The fact stored range-placed and sorted by start time, user, song, artist."""
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    return wh.table("songplays")
