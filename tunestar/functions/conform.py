@@ -153,3 +153,34 @@ def require_not_null(df: DataFrame, spec: TableSpec) -> DataFrame:
             c = checked(c, c.isNull(), f"{spec.name}.{name}: NULL in a NOT NULL column").alias(name)
         cols.append(c)
     return df.select(*cols)
+
+
+def column_problem(c: Column, dtype: T.DataType, column: specs.Column) -> Column:
+    """Label of the first check ``c`` fails for its declared type, else NULL.
+
+    The same checks as :func:`conform_column`, reported instead of raised,
+    for tolerant loads that set bad records aside.
+    """
+    if column.type == specs.STRING:
+        if column.width is None:
+            return F.lit(None).cast("string")
+        text = F.rtrim(c.cast("string"))
+        return F.when(F.octet_length(text) > F.lit(column.width), F.lit("too wide"))
+    num, nan = _as_number(c, dtype)
+    if column.type == specs.DECIMAL:
+        return F.when(nan, F.lit("not a number")).when(F.abs(num) >= F.lit(DECIMAL_LIMIT), F.lit("out of range"))
+    if column.type in (specs.SMALLINT, specs.BIGINT):
+        lo, hi = (specs.SMALLINT_MIN, specs.SMALLINT_MAX) if column.type == specs.SMALLINT else (BIGINT_MIN, BIGINT_MAX)
+        return (
+            F.when(nan, F.lit("not a number"))
+            .when(num != F.floor(num), F.lit("not whole"))
+            .when((num < F.lit(lo)) | (num > F.lit(hi)), F.lit("out of range"))
+        )
+    return F.lit(None).cast("string")
+
+
+def first_problem(df: DataFrame, spec: TableSpec) -> Column:
+    """The first failing check over ``spec``'s columns present in ``df``, in column order."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    checks = [column_problem(F.col(f"`{c.name}`"), types[c.name], c) for c in spec.columns if c.name in types]
+    return F.coalesce(*checks) if checks else F.lit(None).cast("string")

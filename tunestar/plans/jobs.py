@@ -402,3 +402,34 @@ def write_fact_sorted(spark, folder):
     wh = _warehouse(spark)
     wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
     return wh.table("songplays")
+
+
+# ---------------------------------------------------------------- JSON loads
+
+def load_staging_events(spark, folder):
+    """Strict load of delivered log lines through the path list.
+
+    Evaluating the result fails, naming the first bad line, when any line is
+    bad; otherwise it holds one staging row per object.
+    """
+    from tunestar.sources import json_lines
+
+    return json_lines.load_mapped(tables.landing_lines(spark, folder), tables.log_jsonpaths(spark, folder))
+
+
+def load_staging_songs(spark, folder):
+    """Strict load of delivered catalog lines by key name."""
+    from tunestar.sources import json_lines
+
+    return json_lines.load_auto(tables.landing_lines(spark, folder))
+
+
+def quarantine_landing_lines(spark, folder):
+    """Tolerant load: good records staged, bad lines kept with their reason."""
+    from tunestar.sources import json_lines
+    from tunestar.plans.warehouse import quarantine_load
+
+    wh = _warehouse(spark)
+    lines = tables.landing_lines(spark, folder)
+    quarantine_load(wh, lines, tables.log_jsonpaths(spark, folder))
+    return json_lines.line_report(lines, tables.log_jsonpaths(spark, folder))

@@ -216,3 +216,41 @@ class Warehouse:
         )
         self.append("songplays", star.add_songplay_keys(fresh, self.next_key()))
         files.write.mode("append").parquet(self._loaded_files_path())
+
+
+def staged_load(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame) -> None:
+    """Strict load of delivered lines: log files, then catalog files.
+
+    Each table's append is one job; a bad line fails it and the table keeps
+    its rows.
+    """
+    from tunestar.sources import json_lines
+
+    wh.append("staging_events", json_lines.load_mapped(lines, jsonpaths))
+    wh.append("staging_songs", json_lines.load_auto(lines))
+
+
+def quarantine_load(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
+    """Tolerant load: accepted records appended, rejected lines quarantined.
+
+    Rejected lines are kept verbatim with path, line number and reason in the
+    warehouse's ``quarantine`` table.  Returns that table.
+    """
+    from tunestar.sources import json_lines
+
+    paths = json_lines.path_list(jsonpaths)
+    events = json_lines.mapped_records(lines, paths)
+    songs = json_lines.auto_records(lines)
+    wh.append("staging_events", cf.conform(events.where(F.col("reason").isNull()).select(*specs.STAGING_EVENTS.names), specs.STAGING_EVENTS))
+    wh.append("staging_songs", cf.conform(songs.where(F.col("reason").isNull()).select(*specs.STAGING_SONGS.names), specs.STAGING_SONGS))
+    bad = events.select("path", "line_no", "__text", "reason").unionByName(songs.select("path", "line_no", "__text", "reason"))
+    name = wh.qualified("quarantine")
+    wh.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (path STRING, line_no BIGINT, body STRING, reason STRING) USING parquet"
+        f" OPTIONS (compression '{wh.codec}') LOCATION '{wh.location('quarantine')}'"
+    )
+    rejected = bad.where(F.col("reason").isNotNull()).join(
+        lines.select("path", "line_no", "body"), ["path", "line_no"], "inner"
+    ).select("path", "line_no", "body", "reason")
+    rejected.write.insertInto(name)
+    return wh.table("quarantine")
