@@ -433,3 +433,12 @@ def quarantine_landing_lines(spark, folder):
     lines = tables.landing_lines(spark, folder)
     quarantine_load(wh, lines, tables.log_jsonpaths(spark, folder))
     return json_lines.line_report(lines, tables.log_jsonpaths(spark, folder))
+
+
+def upsert_latest_user_level(spark, folder):
+    """Users keyed by id, merged file by file with each listener's latest details."""
+    from tunestar.plans import upsert
+    from tunestar.session import new_workspace
+
+    table = upsert.upsert_by_file(spark, tables.listen_events(spark, folder), new_workspace(spark, "users-latest"))
+    return upsert.as_users(table)
