@@ -1,6 +1,6 @@
 -- Staging coercion and the star tables, as one run builds them.
 -- Text loses trailing blanks; decimals lose their fraction toward zero.
-WITH
+WITH RECURSIVE
 staging_events AS (
   SELECT
     rtrim(artist, ' ') AS artist,

@@ -442,3 +442,34 @@ def upsert_latest_user_level(spark, folder):
 
     table = upsert.upsert_by_file(spark, tables.listen_events(spark, folder), new_workspace(spark, "users-latest"))
     return upsert.as_users(table)
+
+
+# ---------------------------------------------------------------- graphs
+
+def artist_co_listening_pairs(spark, folder):
+    from tunestar.operators import graph
+
+    return graph.artist_co_listening_pairs(_events(spark, folder))
+
+
+def artist_listener_components(spark, folder):
+    from tunestar.operators import graph
+
+    return graph.artist_listener_components(_events(spark, folder))
+
+
+def song_transition_rank(spark, folder):
+    """PageRank of songs over the within-session transition graph."""
+    from tunestar.operators import graph
+
+    transitions = sessions.song_transitions(_events(spark, folder))
+    # A song is (title, artist) with NULL artist its own value; its JSON text
+    # is a join key that keeps NULLs distinct from every other value.
+    edges = transitions.select(
+        F.to_json(F.struct(F.col("from_song").alias("song"), F.col("from_artist").alias("artist"))).alias("src"),
+        F.to_json(F.struct(F.col("to_song").alias("song"), F.col("to_artist").alias("artist"))).alias("dst"),
+        F.col("transitions").cast("double").alias("w"),
+    )
+    ranks = graph.pagerank(edges)
+    node = F.from_json("node", "song string, artist string")
+    return ranks.select(node.song.alias("song"), node.artist.alias("artist"), "rank")
