@@ -473,3 +473,30 @@ def song_transition_rank(spark, folder):
     ranks = graph.pagerank(edges)
     node = F.from_json("node", "song string, artist string")
     return ranks.select(node.song.alias("song"), node.artist.alias("artist"), "rank")
+
+
+# ---------------------------------------------------------------- models
+
+def churn_prediction(spark, folder):
+    from tunestar.operators import ml
+
+    return ml.churn_prediction(_events(spark, folder))
+
+
+def listener_segments(spark, folder):
+    from tunestar.operators import ml
+
+    return ml.listener_segments(_events(spark, folder))
+
+
+def upgrade_propensity(spark, folder):
+    from tunestar.operators import ml
+
+    return ml.upgrade_propensity(_events(spark, folder))
+
+
+def song_recommendations(spark, folder):
+    from tunestar.operators import ml
+
+    t = star_tables(spark, folder)
+    return ml.song_recommendations(t["songplays"], t["songs"])

@@ -74,6 +74,12 @@ class Warehouse:
         return self
 
     def table(self, name: str) -> DataFrame:
+        """The stored table, with its file listing refreshed.
+
+        Writes may come from another session (a streaming query's batch
+        runs in a clone), so cached file listings are dropped first.
+        """
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def counts(self, names=specs.COUNTED) -> DataFrame:
