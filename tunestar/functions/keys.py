@@ -35,14 +35,20 @@ def surrogate_key(
     bucket: Column,
     order_by: list[str],
     start: Column | int = 0,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add column ``name`` holding distinct integers ``start`` .. ``start+n-1``.
 
     ``order_by`` must make rows unique within a bucket (after a DISTINCT,
-    all columns do), which makes the numbering deterministic.
+    all columns do), which makes the numbering deterministic.  With
+    ``distinct`` the rows are first made distinct; the rows are then placed
+    by bucket once, and the de-duplication, the bucket counts and the
+    numbering all reuse that one shuffle.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
     with_bucket = df.withColumn(BUCKET, bucket)
+    if distinct:
+        with_bucket = with_bucket.repartition(BUCKET).distinct()
     counts = with_bucket.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     # The count table is bounded by the number of distinct minutes, so the
     # unpartitioned running sum over it is cheap.

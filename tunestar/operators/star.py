@@ -111,6 +111,11 @@ def fact_plays(staging_events: DataFrame) -> DataFrame:
 
 def songplay_candidates(staging_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct fact rows without their key."""
+    return songplay_matches(staging_events, songs, artists).distinct()
+
+
+def songplay_matches(staging_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Fact rows of every matching (play, song, artist), repeats not yet removed."""
     matched = match_artists(match_songs(fact_plays(staging_events), songs), artists)
     return matched.select(
         dates.epoch_ms_to_timestamp("ts").alias("start_time"),
@@ -121,19 +126,22 @@ def songplay_candidates(staging_events: DataFrame, songs: DataFrame, artists: Da
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    )
 
 
-def add_songplay_keys(candidates: DataFrame, start: Column | int = 0) -> DataFrame:
+def add_songplay_keys(candidates: DataFrame, start: Column | int = 0, distinct: bool = False) -> DataFrame:
     """Number fact rows ``start`` .. ``start+n-1`` (see :mod:`tunestar.functions.keys`)."""
-    return surrogate_key(candidates, "songplay_id", minute_bucket(F.col("start_time")), FACT_COLUMNS, start)
+    return surrogate_key(candidates, "songplay_id", minute_bucket(F.col("start_time")), FACT_COLUMNS, start, distinct)
 
 
 def build_songplays(
     staging_events: DataFrame, songs: DataFrame, artists: DataFrame, start: Column | int = 0
 ) -> DataFrame:
-    """The fact table rows one insert appends, keys starting at ``start``."""
-    return add_songplay_keys(songplay_candidates(staging_events, songs, artists), start)
+    """The fact table rows one insert appends, keys starting at ``start``.
+
+    De-duplication and numbering share one shuffle by time bucket.
+    """
+    return add_songplay_keys(songplay_matches(staging_events, songs, artists), start, distinct=True)
 
 
 def star_join(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame) -> DataFrame:
