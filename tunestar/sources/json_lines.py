@@ -65,7 +65,7 @@ def parse(lines: DataFrame) -> DataFrame:
     with_text = lines.withColumn("__text", text)
     v = F.expr("try_parse_json(__text)")
     keys = F.expr("json_object_keys(__text)")
-    one_value = F.expr("json_array_length(concat('[', __text, ',0]'))") == 2
+    one_value = F.coalesce(F.expr("json_array_length(concat('[', __text, ',0]'))") == 2, F.lit(False))
     is_object = F.expr("schema_of_variant(try_parse_json(__text))").startswith("OBJECT")
     reason = (
         F.when(v.isNull() & keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys))), F.lit("repeated key"))
