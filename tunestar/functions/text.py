@@ -15,9 +15,12 @@ def col(c: Column | str) -> Column:
 def is_play(page: Column | str = "page") -> Column:
     """A song play: the page, trailing blanks removed, is exactly NextSong.
 
-    Case counts, so a misspelled ``nextsong`` is not a play.
+    Case counts, so a misspelled ``nextsong`` is not a play.  The prefix
+    test is implied by the exact one; it is there because parquet scans can
+    evaluate it (the trimmed comparison cannot be pushed down).
     """
-    return F.rtrim(col(page)) == F.lit(PLAY_PAGE)
+    p = col(page)
+    return p.startswith(PLAY_PAGE) & (F.rtrim(p) == F.lit(PLAY_PAGE))
 
 
 def is_listener(user: Column | str = "userId") -> Column:

@@ -101,11 +101,14 @@ def co_listening_counts(pairs: DataFrame, listener_blocks: int, artist_blocks: i
 def artist_co_listening_pairs(events: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """Artist pairs with at least ``min_shared`` common listeners, with Jaccard index."""
     pairs = listener_artists(events)
+    listeners = pairs.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
+    # Two artists share at most as many listeners as the smaller has, so
+    # artists below the threshold cannot be in any pair: leave them out.
+    pairs = pairs.join(listeners.where(F.col("n") >= min_shared).select("artist"), "artist", "left_semi")
     sizes = pairs.agg(F.countDistinct("userId").alias("u"), F.countDistinct("artist").alias("a")).first()
     listener_blocks = max(1, math.ceil((sizes["u"] or 0) / BLOCK_LISTENERS))
     artist_blocks = max(1, math.ceil((sizes["a"] or 0) / BLOCK_ARTISTS))
     counts = co_listening_counts(pairs, listener_blocks, artist_blocks).where(F.col("shared") >= min_shared)
-    listeners = pairs.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
     la = listeners.select(F.col("artist").alias("artist_a"), F.col("n").alias("na"))
     lb = listeners.select(F.col("artist").alias("artist_b"), F.col("n").alias("nb"))
     return counts.join(la, "artist_a").join(lb, "artist_b").select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions import conform as cf
+from tunestar.functions.text import PLAY_PAGE
 from tunestar.operators import activity, approx, listeners, quality, ranking, sessions, star
 from tunestar.sources import tables
 from tunestar import specs
@@ -28,18 +29,37 @@ def staging_songs(spark: SparkSession, folder: str, fraction: str = cf.CUT) -> D
     return cf.conform_staging_songs(tables.song_records(spark, folder), fraction)
 
 
+def _present(*names):
+    cond = F.col(names[0]).isNotNull()
+    for n in names[1:]:
+        cond = cond & F.col(n).isNotNull()
+    return cond
+
+
+def _staged_where(spark, folder, condition, fraction=cf.CUT) -> DataFrame:
+    """Staged log rows, pre-filtered on raw columns so the scan can skip data.
+
+    Each condition is implied by the builder's own filter on the staged
+    values (a NULL stays NULL, and a page equal to NextSong once trailing
+    blanks are gone starts with NextSong), so results do not change.
+    """
+    return cf.conform_staging_events(tables.listen_events(spark, folder).where(condition), fraction)
+
+
 def star_tables(spark: SparkSession, folder: str, fraction: str = cf.CUT) -> dict[str, DataFrame]:
     """The five star tables as one run's inserts produce them (not stored)."""
-    ev = staging_events(spark, folder, fraction)
+    plays = F.col("page").startswith(PLAY_PAGE)
     so = staging_songs(spark, folder, fraction)
     songs = star.build_songs(so)
     artists = star.build_artists(so)
     return {
-        "users": star.build_users(ev),
+        "users": star.build_users(_staged_where(spark, folder, _present("userId", "firstName", "lastName"), fraction)),
         "songs": songs,
         "artists": artists,
-        "time": star.build_time(ev),
-        "songplays": star.build_songplays(ev, songs, artists),
+        "time": star.build_time(_staged_where(spark, folder, plays & _present("ts"), fraction)),
+        "songplays": star.build_songplays(
+            _staged_where(spark, folder, plays & _present("ts", "song", "userId"), fraction), songs, artists
+        ),
     }
 
 
@@ -65,7 +85,7 @@ def validate_staging_values(spark, folder):
 # ---------------------------------------------------------------- star
 
 def build_users(spark, folder):
-    return star.build_users(staging_events(spark, folder))
+    return star_tables(spark, folder)["users"]
 
 
 def build_songs(spark, folder):
@@ -77,7 +97,7 @@ def build_artists(spark, folder):
 
 
 def build_time(spark, folder):
-    return star.build_time(staging_events(spark, folder))
+    return star_tables(spark, folder)["time"]
 
 
 def build_songplays(spark, folder):
@@ -500,3 +520,55 @@ def song_recommendations(spark, folder):
 
     t = star_tables(spark, folder)
     return ml.song_recommendations(t["songplays"], t["songs"])
+
+
+# ---------------------------------------------------------------- engagement
+
+def listener_funnel(spark, folder):
+    from tunestar.operators import engagement
+
+    return engagement.listener_funnel(_events(spark, folder))
+
+
+def catalog_coverage(spark, folder):
+    from tunestar.operators import engagement
+
+    t = star_tables(spark, folder)
+    return engagement.catalog_coverage(t["songplays"], t["songs"])
+
+
+def ad_load_per_listener(spark, folder):
+    from tunestar.operators import engagement
+
+    return engagement.ad_load_per_listener(_events(spark, folder))
+
+
+# ---------------------------------------------------------------- lookups and catalog
+
+def match_songs(spark, folder):
+    """Fact-eligible plays with every song id matching title and whole-second length."""
+    so = staging_songs(spark, folder)
+    plays = star.fact_plays(
+        _staged_where(spark, folder, F.col("page").startswith(PLAY_PAGE) & _present("ts", "song", "userId"))
+    )
+    return star.match_songs(plays, star.build_songs(so))
+
+
+def match_artists(spark, folder):
+    """Fact-eligible plays with every artist id carrying the play's artist name."""
+    so = staging_songs(spark, folder)
+    plays = star.fact_plays(
+        _staged_where(spark, folder, F.col("page").startswith(PLAY_PAGE) & _present("ts", "song", "userId"))
+    )
+    return star.match_artists(plays, star.build_artists(so))
+
+
+def reset_warehouse(spark, folder):
+    """Load once, reset, and report each table's existence and row count afterwards."""
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    wh.reset()
+    names = [t.name for t in spark.catalog.listTables(wh.db)]
+    counts = wh.counts(specs.CREATE_ORDER)
+    present = spark.createDataFrame([(n, n in names) for n in specs.CREATE_ORDER], "table_name string, exists boolean")
+    return present.join(counts, "table_name")
