@@ -33,6 +33,7 @@ class Warehouse:
     db: str
     buckets: int = 8
     codec: str = "zstd"
+    generation: str = "0"
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, buckets: int = 8, name: str | None = None) -> "Warehouse":
@@ -46,7 +47,12 @@ class Warehouse:
         return f"`{self.db}`.`{name}`"
 
     def location(self, name: str) -> str:
-        return f"{self.root}/{self.db}.db/{name}"
+        """Where this generation of table ``name`` keeps its files.
+
+        Each reset starts a new generation in new folders, so a reset never
+        has to delete files: dropped tables' folders are left as they were.
+        """
+        return f"{self.root}/{self.db}.db/{name}-{self.generation}"
 
     def ddl(self, spec: specs.TableSpec) -> str:
         """CREATE TABLE with the codec, and buckets plus bucket sort for dimensions."""
@@ -70,6 +76,7 @@ class Warehouse:
     def reset(self) -> "Warehouse":
         """Seven empty tables, whatever was there before."""
         self.drop_tables()
+        self.generation = uuid.uuid4().hex[:8]
         self.create_tables()
         return self
 
