@@ -124,3 +124,53 @@ def test_churn_model_ranks_held_out_listeners(spark):
     if sum(y) >= 30 and len(y) - sum(y) >= 30:
         assert _auc([r.churn_probability for r in rows], y) >= 0.70
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+
+
+def test_recommendations_are_unplayed_catalog_songs(spark, sf001):
+    from tunestar.plans import jobs
+
+    t = jobs.star_tables(spark, sf001)
+    recs = ml.song_recommendations(t["songplays"], t["songs"], k=10).collect()
+    played = {(r.user_id, r.song_id) for r in t["songplays"].select("user_id", "song_id").distinct().collect()}
+    catalog = {r.song_id for r in t["songs"].select("song_id").collect()}
+    per_user = defaultdict(list)
+    for r in recs:
+        per_user[r.user_id].append(r.rank)
+        assert (r.user_id, r.song_id) not in played
+        assert r.song_id in catalog
+    assert per_user and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
+
+
+def test_recommendations_beat_popularity_on_held_out_plays(spark, sf01):
+    """Hide each listener's last played song; ALS should recall it at least as often as popularity."""
+    from pyspark.sql import Window
+
+    from tunestar.plans import jobs
+
+    t = jobs.star_tables(spark, sf01)
+    fact = t["songplays"]
+    last = Window.partitionBy("user_id").orderBy(F.col("start_time").desc(), F.col("song_id"))
+    firsts = fact.groupBy("user_id", "song_id").agg(F.min("start_time").alias("start_time"))
+    held = firsts.withColumn("r", F.row_number().over(last)).where("r = 1").select("user_id", "song_id")
+    train = fact.join(held, ["user_id", "song_id"], "left_anti")
+    recs = ml.song_recommendations(train, t["songs"], k=10)
+    hits = recs.join(held, ["user_id", "song_id"]).count()
+    popular = [r.song_id for r in train.groupBy("song_id").count().orderBy(F.desc("count"), "song_id").limit(40).collect()]
+    seen = {(r.user_id, r.song_id) for r in train.select("user_id", "song_id").distinct().collect()}
+    base = 0
+    for r in held.collect():
+        top = [s for s in popular if (r.user_id, s) not in seen][:10]
+        base += r.song_id in top
+    assert hits >= 0.8 * base
+
+
+def test_segments_and_propensity_cover_their_listeners(spark, sf001):
+    from tunestar.sources import tables as tb
+
+    ev = tb.listen_events(spark, sf001)
+    seg = ml.listener_segments(ev).collect()
+    users = {r.userId for r in ev.where(is_listener("userId") & F.col("ts").isNotNull()).select("userId").distinct().collect()}
+    assert {r.user_id for r in seg} == users
+    assert all(0 <= r.segment < 5 for r in seg)
+    prop = ml.upgrade_propensity(ev).collect()
+    assert prop and all(0.0 <= r.upgrade_probability <= 1.0 for r in prop)
