@@ -11,7 +11,7 @@ or day is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import dates
@@ -100,6 +100,42 @@ def error_rate_per_day(events: DataFrame) -> DataFrame:
     )
 
 
+def hourly_error_spikes(events: DataFrame, factor: float = 3.0, min_errors: int = 3) -> DataFrame:
+    """Per UTC hour: not-found share against the trailing 24 hours' share.
+
+    ``is_spike`` marks hours with at least ``min_errors`` not-found responses
+    whose share exceeds ``factor`` times the share over the 24 hours before
+    (hours without rows count as empty).  The trailing sums run over the
+    hourly counts, one row per hour with traffic, so that window's size
+    follows the time span covered, not the number of rows.
+    """
+    hours = (
+        timed_rows(events)
+        .select(F.floor(F.col("ts") / F.lit(3_600_000)).alias("h"), (F.col("status") == 404).alias("err"))
+        .groupBy("h")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("err"), 1)).alias("errors"))
+    )
+    trailing = Window.orderBy("h").rangeBetween(-24, -1)
+    with_trailing = hours.select(
+        "h", "requests", "errors",
+        F.coalesce(F.sum("requests").over(trailing), F.lit(0)).alias("trailing_requests"),
+        F.coalesce(F.sum("errors").over(trailing), F.lit(0)).alias("trailing_errors"),
+    )
+    rate = F.col("errors") / F.col("requests")
+    trailing_rate = F.when(F.col("trailing_requests") > 0, F.col("trailing_errors") / F.col("trailing_requests"))
+    spike = (F.col("errors") >= min_errors) & (rate > F.lit(factor) * F.coalesce(trailing_rate, F.lit(0.0)))
+    return with_trailing.select(
+        dates.epoch_ms_to_timestamp(F.col("h") * F.lit(3_600_000)).alias("hour"),
+        "requests",
+        "errors",
+        rate.alias("error_rate"),
+        F.col("trailing_requests").cast("bigint").alias("trailing_requests"),
+        F.col("trailing_errors").cast("bigint").alias("trailing_errors"),
+        trailing_rate.alias("trailing_error_rate"),
+        spike.alias("is_spike"),
+    )
+
+
 def level_share_of_plays(events: DataFrame) -> DataFrame:
     """Per UTC day: free, paid and other plays and the paid share."""
     rows = timed_plays(events).select(dates.utc_date("ts").alias("day"), "level")

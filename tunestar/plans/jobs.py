@@ -229,6 +229,10 @@ def error_rate_per_day(spark, folder):
     return activity.error_rate_per_day(_events(spark, folder))
 
 
+def hourly_error_spikes(spark, folder):
+    return activity.hourly_error_spikes(_events(spark, folder))
+
+
 def level_share_of_plays(spark, folder):
     return activity.level_share_of_plays(_events(spark, folder))
 
@@ -257,6 +261,10 @@ def session_length_percentiles(spark, folder):
     return sessions.session_length_percentiles(_events(spark, folder))
 
 
+def session_gap_distribution(spark, folder):
+    return sessions.session_gap_distribution(_events(spark, folder))
+
+
 def repeat_listens(spark, folder):
     return sessions.repeat_listens(_events(spark, folder))
 
@@ -285,6 +293,10 @@ def upgrade_conversions(spark, folder):
     return listeners.upgrade_conversions(_events(spark, folder))
 
 
+def downgrade_conversions(spark, folder):
+    return listeners.downgrade_conversions(_events(spark, folder))
+
+
 def listener_level_history(spark, folder):
     return listeners.listener_level_history(_events(spark, folder))
 
