@@ -1,17 +1,18 @@
 """Gapless, repeatable surrogate keys without a single-task window.
 
 A global ``row_number()`` would move every row into one task, and
-``monotonically_increasing_id()`` changes with partitioning and is neither
-gapless nor stable when a lost task is recomputed.  Instead rows are grouped
-into buckets (one per minute of event time), the small table of bucket
-counts is turned into running offsets, and each row gets its bucket's offset
-plus its ``row_number`` within the bucket, ordered by every output column.
-The result is a pure function of the rows: recomputing any task gives the
-same keys.
-
-The bucket table has at most one row per minute of the data's time span, so
-its size does not grow with the number of rows; adaptive execution
-broadcasts it once its measured size is small.
+``monotonically_increasing_id()`` alone is neither gapless nor tied to the
+rows' order.  Instead rows are range-placed on the whole ordering key, each
+range is sorted, and a row's key is the number of rows in earlier ranges
+plus its position in its own range.  Range bounds come from a sample of the
+ordering key; since the ordering columns make every row unique, even a burst
+of rows at one instant or for one listener is split across ranges, so no
+task receives more than its share.  The per-range counts form a table with
+one row per range, so the running offsets over it are cheap and safe to
+broadcast.
+
+Keys follow the order of ``order_by`` exactly (NULLs first), so they are a
+pure function of the rows: recomputing any task gives the same keys.
 """
 
 from __future__ import annotations
@@ -19,43 +20,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "__key_bucket"
-RANK = "__key_rank"
+PART = "__key_part"
+POS = "__key_pos"
 OFFSET = "__key_offset"
 
 
-def minute_bucket(ts: Column) -> Column:
-    """The minute a ``timestamp_ntz`` falls in (NULL-safe, time-zone free)."""
-    return F.coalesce(F.date_trunc("minute", ts), F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
-
-
 def surrogate_key(
     df: DataFrame,
     name: str,
-    bucket: Column,
     order_by: list[str],
     start: Column | int = 0,
     distinct: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Add column ``name`` holding distinct integers ``start`` .. ``start+n-1``.
+    """Add column ``name`` holding ``start`` .. ``start+n-1`` in ``order_by`` order.
 
-    ``order_by`` must make rows unique within a bucket (after a DISTINCT,
-    all columns do), which makes the numbering deterministic.  With
-    ``distinct`` the rows are first made distinct; the rows are then placed
-    by bucket once, and the de-duplication, the bucket counts and the
-    numbering all reuse that one shuffle.
+    ``order_by`` must make rows unique (after a DISTINCT, all columns do).
+    With ``distinct`` exact repeats are removed first, combining them in
+    each task before the shuffle, so many copies of one row cost no more
+    than one.  ``ranges`` is the number of key ranges (default: the
+    session's shuffle partitions).
     """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
-    with_bucket = df.withColumn(BUCKET, bucket)
-    if distinct:
-        with_bucket = with_bucket.repartition(BUCKET).distinct()
-    counts = with_bucket.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-    # The count table is bounded by the number of distinct minutes, so the
-    # unpartitioned running sum over it is cheap.
-    running = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(BUCKET, (F.sum("__n").over(running) - F.col("__n")).alias(OFFSET))
-    within = Window.partitionBy(BUCKET).orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order_by])
-    numbered = with_bucket.withColumn(RANK, F.row_number().over(within))
-    keyed = numbered.join(offsets, BUCKET, "inner")
-    key = (start_col + F.col(OFFSET) + F.col(RANK) - F.lit(1)).cast("bigint")
+    rows = df.distinct() if distinct else df
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
+    # A fixed number of ranges keeps adaptive execution from merging them, so
+    # both uses of the placement below see the same partition numbers.
+    placed = rows.repartitionByRange(n, *order)
+    counts = placed.groupBy(F.spark_partition_id().alias(PART)).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select(PART, (F.sum("__n").over(running) - F.col("__n")).alias(OFFSET))
+    # Within a sorted range, the row's position is the low 33 bits of
+    # monotonically_increasing_id (the high bits hold the partition number).
+    numbered = placed.sortWithinPartitions(*order).select(
+        "*",
+        F.spark_partition_id().alias(PART),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(POS),
+    )
+    keyed = numbered.join(F.broadcast(offsets), PART, "inner")
+    key = (start_col + F.col(OFFSET) + F.col(POS)).cast("bigint")
     return keyed.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])

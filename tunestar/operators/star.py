@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunestar import specs
 from tunestar.functions import conform as cf
 from tunestar.functions import dates
-from tunestar.functions.keys import minute_bucket, surrogate_key
+from tunestar.functions.keys import surrogate_key
 from tunestar.functions.text import PLAY_PAGE
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -131,7 +131,7 @@ def songplay_matches(staging_events: DataFrame, songs: DataFrame, artists: DataF
 
 def add_songplay_keys(candidates: DataFrame, start: Column | int = 0, distinct: bool = False) -> DataFrame:
     """Number fact rows ``start`` .. ``start+n-1`` (see :mod:`tunestar.functions.keys`)."""
-    return surrogate_key(candidates, "songplay_id", minute_bucket(F.col("start_time")), FACT_COLUMNS, start, distinct)
+    return surrogate_key(candidates, "songplay_id", FACT_COLUMNS, start, distinct)
 
 
 def build_songplays(
@@ -139,7 +139,7 @@ def build_songplays(
 ) -> DataFrame:
     """The fact table rows one insert appends, keys starting at ``start``.
 
-    De-duplication and numbering share one shuffle by time bucket.
+    Repeats are removed before the rows are placed for numbering.
     """
     return add_songplay_keys(songplay_matches(staging_events, songs, artists), start, distinct=True)
 
