@@ -69,8 +69,20 @@ def interleave(bins: list[Column], bits: int = ZBITS) -> Column:
     return z
 
 
-def _below(value: Column):
-    return lambda edge: edge < value
+def bin_of(value: Column, edges: list[float]) -> Column:
+    """How many of the sorted ``edges`` lie below ``value``, as a bigint.
+
+    A balanced tree of comparisons: about log2(len(edges)) compiled
+    comparisons per row instead of a scan over the edge list.
+    """
+    def tree(lo: int, hi: int) -> Column:
+        # Edges lo .. hi-1 are undecided; all edges before lo are below.
+        if lo == hi:
+            return F.lit(lo).cast("bigint")
+        mid = (lo + hi) // 2
+        return F.when(F.lit(edges[mid]) < value, tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(edges))
 
 
 def layout_interleaved(df: DataFrame, columns: tuple[str, ...], n: int, bits: int = ZBITS) -> DataFrame:
@@ -86,10 +98,11 @@ def layout_interleaved(df: DataFrame, columns: tuple[str, ...], n: int, bits: in
     # One aggregate pass; the bounds are a fixed-size result (2**bits - 1
     # numbers per column), like the sample bounds of a range partitioner.
     bounds = keyed.agg(*[F.percentile_approx(f"__k{i}", steps, 1000).alias(f"b{i}") for i in range(len(columns))]).first()
-    bins = []
-    for i in range(len(columns)):
-        edges = F.array(*[F.lit(float(v)) for v in (bounds[f"b{i}"] or [])]) if bounds[f"b{i}"] else F.array().cast("array<double>")
-        bins.append(F.size(F.filter(edges, _below(F.col(f"__k{i}")))).cast("bigint"))
-    z = interleave(bins, bits)
-    ordered = keyed.withColumn("__z", z).repartitionByRange(n, "__z").sortWithinPartitions("__z")
+    # Bins are their own columns so the interleave reads each one instead of
+    # repeating its comparison tree once per bit.
+    binned = keyed.select(
+        "*", *[bin_of(F.col(f"__k{i}"), [float(v) for v in (bounds[f"b{i}"] or [])]).alias(f"__b{i}") for i in range(len(columns))]
+    )
+    z = interleave([F.col(f"__b{i}") for i in range(len(columns))], bits)
+    ordered = binned.withColumn("__z", z).repartitionByRange(n, "__z").sortWithinPartitions("__z")
     return ordered.select(*[F.col(f"`{c}`") for c in df.columns])
