@@ -13,7 +13,7 @@ UNION ALL SELECT 'staging_events' AS table_name, 'registration' AS column_name,
 UNION ALL SELECT 'staging_events' AS table_name, 'sessionId' AS column_name, CAST(0 AS BIGINT) AS too_wide, CAST(count(*) FILTER (WHERE "sessionId" < -32768 OR "sessionId" > 32767 OR "sessionId" <> floor("sessionId")) AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM listen_events
 UNION ALL SELECT 'staging_events' AS table_name, 'song' AS column_name, CAST(count(*) FILTER (WHERE "song" IS NOT NULL AND strlen(rtrim(CAST("song" AS VARCHAR), ' ')) > 256) AS BIGINT) AS too_wide, CAST(0 AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM listen_events
 UNION ALL SELECT 'staging_events' AS table_name, 'status' AS column_name, CAST(count(*) FILTER (WHERE "status" IS NOT NULL AND strlen(rtrim(CAST("status" AS VARCHAR), ' ')) > 3) AS BIGINT) AS too_wide, CAST(0 AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM listen_events
-UNION ALL SELECT 'staging_events' AS table_name, 'ts' AS column_name, CAST(0 AS BIGINT) AS too_wide, CAST(0 AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM listen_events
+UNION ALL SELECT 'staging_events' AS table_name, 'ts' AS column_name, CAST(0 AS BIGINT) AS too_wide, CAST(0 AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut
 UNION ALL SELECT 'staging_events' AS table_name, 'userAgent' AS column_name, CAST(count(*) FILTER (WHERE "userAgent" IS NOT NULL AND strlen(rtrim(CAST("userAgent" AS VARCHAR), ' ')) > 256) AS BIGINT) AS too_wide, CAST(0 AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM listen_events
 UNION ALL SELECT 'staging_events' AS table_name, 'userId' AS column_name, CAST(count(*) FILTER (WHERE "userId" IS NOT NULL AND strlen(rtrim(CAST("userId" AS VARCHAR), ' ')) > 18) AS BIGINT) AS too_wide, CAST(0 AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM listen_events
 UNION ALL SELECT 'staging_songs' AS table_name, 'num_songs' AS column_name, CAST(0 AS BIGINT) AS too_wide, CAST(count(*) FILTER (WHERE "num_songs" < -32768 OR "num_songs" > 32767 OR "num_songs" <> floor("num_songs")) AS BIGINT) AS out_of_range, CAST(0 AS BIGINT) AS fraction_cut FROM song_records
