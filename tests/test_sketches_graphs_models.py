@@ -174,3 +174,22 @@ def test_segments_and_propensity_cover_their_listeners(spark, sf001):
     assert all(0 <= r.segment < 5 for r in seg)
     prop = ml.upgrade_propensity(ev).collect()
     assert prop and all(0.0 <= r.upgrade_probability <= 1.0 for r in prop)
+
+
+def test_recommendations_reach_past_a_heavy_listeners_played_songs(spark):
+    """A listener who played 26 of 30 songs still gets all 4 unplayed ones; a light one gets 10."""
+    import datetime as dt
+
+    songs = spark.createDataFrame([(f"S{i:02d}",) for i in range(30)], "song_id string")
+    base = dt.datetime(2018, 11, 1)
+    rows = [("heavy", f"S{i:02d}", base + dt.timedelta(minutes=i)) for i in range(26)]
+    rows += [("light", "S00", base), ("light", "S01", base + dt.timedelta(minutes=1))]
+    # Other listeners play S20 .. S29, so every unplayed song of the heavy listener has factors.
+    rows += [(f"u{j}", f"S{20 + (j + i) % 10:02d}", base + dt.timedelta(minutes=i)) for j in range(8) for i in range(5)]
+    fact = spark.createDataFrame(rows, "user_id string, song_id string, start_time timestamp")
+    recs = ml.song_recommendations(fact, songs, k=10, ranks=(4,)).collect()
+    by_user = defaultdict(set)
+    for r in recs:
+        by_user[r.user_id].add(r.song_id)
+    assert by_user["heavy"] == {"S26", "S27", "S28", "S29"}
+    assert len(by_user["light"]) == 10 and not by_user["light"] & {"S00", "S01"}
