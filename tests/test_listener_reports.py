@@ -128,3 +128,74 @@ def test_exact_percentiles_with_a_hot_value(spark):
     for p in (1, 50, 60, 90, 100):
         k = -(-p * len(values) // 100)
         assert got[p] == ordered[k - 1]
+
+
+def reactivations_by_hand(rows, silence_days=30):
+    plays = {}
+    for r in rows:
+        if r.get("page") == "NextSong" and r.get("userId") not in (None, "") and r.get("ts") is not None:
+            plays.setdefault(r["userId"], []).append(r)
+    out = set()
+    for user, mine in plays.items():
+        instants = sorted({r["ts"] for r in mine})
+        for prev, ts in zip(instants, instants[1:]):
+            if ts - prev >= silence_days * 86_400_000:
+                first = min(
+                    ((r.get("song"), r.get("artist")) for r in mine if r["ts"] == ts),
+                    key=lambda sa: tuple((v is not None, v or "") for v in sa),
+                )
+                out.add((user, ts, (ts - prev) // 86_400_000, first[0], first[1]))
+    return out
+
+
+def test_reactivation_edges(spark):
+    day = 86_400_000
+    rows = [
+        # listener 1: back after exactly 30 days, two songs at the return instant
+        {"userId": "1", "ts": 0, "page": "NextSong", "song": "a", "artist": "x"},
+        {"userId": "1", "ts": 0, "page": "NextSong", "song": "a", "artist": "x"},
+        {"userId": "1", "ts": 10 * day, "page": "Home"},
+        {"userId": "1", "ts": 30 * day, "page": "NextSong", "song": "c", "artist": "z"},
+        {"userId": "1", "ts": 30 * day, "page": "NextSong", "song": "b", "artist": "y"},
+        # listener 1 again: 29 days and a bit is not a silence
+        {"userId": "1", "ts": 59 * day + 5, "page": "NextSong", "song": "d", "artist": "w"},
+        # listener 2: a silence of 45 days, then back with a song of no name
+        {"userId": "2", "ts": 1, "page": "NextSong", "song": "a", "artist": "x"},
+        {"userId": "2", "ts": 45 * day + 1, "page": "NextSong", "song": "a", "artist": "x"},
+        {"userId": "2", "ts": 45 * day + 1, "page": "NextSong", "song": None, "artist": None},
+        # no listener, or no time: not counted
+        {"userId": "", "ts": 0, "page": "NextSong", "song": "a"},
+        {"userId": "", "ts": 90 * day, "page": "NextSong", "song": "a"},
+        {"userId": "3", "ts": None, "page": "NextSong", "song": "a"},
+        {"userId": "3", "ts": 90 * day, "page": "NextSong", "song": "a"},
+    ]
+    got = {
+        (r.user_id, r.silent_days, r.first_song, r.first_artist)
+        for r in listeners.listener_reactivation(log(spark, rows)).collect()
+    }
+    assert got == {("1", 30, "b", "y"), ("2", 45, None, None)}
+
+
+def test_reactivation_matches_plain_python(spark):
+    rng = random.Random(11)
+    day = 86_400_000
+    rows = []
+    for _ in range(600):
+        user = rng.choice(["1", "1", "1", "2", "3", None, ""])
+        rows.append(
+            {
+                "userId": user,
+                "ts": rng.choice([None] + [rng.randrange(0, 2000) * day // 2 + rng.randrange(0, 3)] * 9),
+                "page": rng.choice(["NextSong", "NextSong", "Home", "NextSong "]),
+                "song": rng.choice(["s1", "s2", "s3", None]),
+                "artist": rng.choice(["a1", "a2", None]),
+            }
+        )
+    got = {
+        (r.user_id, int(r.returned_at.timestamp() * 1000), r.silent_days, r.first_song, r.first_artist)
+        for r in listeners.listener_reactivation(log(spark, rows)).collect()
+    }
+    trimmed = [dict(r, page=(r["page"] or "").rstrip()) for r in rows]
+    want = reactivations_by_hand(trimmed)
+    assert len(want) >= 3
+    assert got == want

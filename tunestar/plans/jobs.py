@@ -297,6 +297,10 @@ def downgrade_conversions(spark, folder):
     return listeners.downgrade_conversions(_events(spark, folder))
 
 
+def listener_reactivation(spark, folder):
+    return listeners.listener_reactivation(_events(spark, folder))
+
+
 def listener_level_history(spark, folder):
     return listeners.listener_level_history(_events(spark, folder))
 
