@@ -8,7 +8,7 @@ blocks, listeners into U hash blocks) and each task multiplies one pair of
 artist blocks within one listener block with numpy; partial counts are then
 summed per pair.  Every task's work is bounded by its block sizes.
 
-Communities are connected components found by label spreading over the
+Communities are connected components, found by star contraction, of the
 co-listening graph; song flow is PageRank over the song transition graph.
 Both iterate DataFrame steps, cutting lineage with ``checkpoint()`` in the
 session's shared folder, and stop when an aggregate shows convergence.
@@ -119,26 +119,38 @@ def artist_co_listening_pairs(events: DataFrame, min_shared: int = MIN_SHARED) -
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Size and order-free hash of an edge list, to see whether it changed."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected).  Each round every node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes.
+    (undirected).  Alternates large-star and small-star steps (Kiveris et
+    al., 2014) until the edges are a star around each component's smallest
+    node.  Long chains shrink by a constant factor per round, so a path of n
+    nodes takes about log n rounds.
     """
-    sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    sym = sym.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = sym.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = merged.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = merged
-        if changed == 0:
+    shared_dir(nodes.sparkSession)
+    high, low = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    links = edges.where("src <> dst").select(high, low).distinct().checkpoint()
+    before = _fingerprint(links)
+    while before[0]:
+        both = links.union(links.select("dst", "src"))
+        centre = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("centre"))
+        large = both.join(centre, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("centre").alias("dst"))
+        large = large.distinct().checkpoint()
+        centre = large.groupBy("src").agg(F.min("dst").alias("centre"))
+        small = large.join(centre, "src").where("dst <> centre").select(F.col("dst").alias("src"), F.col("centre").alias("dst"))
+        links = small.union(centre.select("src", "centre")).distinct().checkpoint()
+        after = _fingerprint(links)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    labels = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def artist_listener_components(events: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
@@ -151,21 +163,24 @@ def artist_listener_components(events: DataFrame, min_shared: int = MIN_SHARED)
     return comp.join(sizes, "component").select(F.col("node").alias("artist"), "component", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank over weighted directed ``edges`` (src, dst, w); returns (node, rank).
 
     Nodes are all endpoints.  Rank held by nodes without outgoing edges is
     spread evenly over all nodes.  Stops when no rank moves by more than
-    ``tol`` relative to itself.
+    ``tol`` relative to itself; each round shrinks the distance from the
+    fixed point by ``damping``, so it always gets there.
     """
     shared_dir(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.join(has_out, "node", "left").where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         flow = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("flow")
@@ -178,6 +193,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rou
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
         ).first()[0]
         ranks = new
-        if moved is not None and moved < tol:
-            break
-    return ranks
+        if moved < tol:
+            return ranks
