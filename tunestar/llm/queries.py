@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, mixing, neardup, quality, sanitise
+from tunestar.llm import decontaminate, mixing, neardup, quality, sanitise, urls, warc
+from tunestar.session import new_workspace
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources by weight takes of every document."""
     mixed = mixing.mixed(table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the words in it."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return urls.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_odds")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back."""
+    path = new_workspace(spark, "archives")
+    warc.write(table(spark, folder, "pages"), path)
+    records = warc.read(spark, path, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
