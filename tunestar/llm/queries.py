@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, mixing, neardup, quality, sanitise, urls, warc
+from tunestar.llm import decontaminate, extraction, mixing, neardup, quality, sanitise, urls, warc
 from tunestar.session import new_workspace
 
 
@@ -76,3 +76,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write(table(spark, folder, "pages"), path)
     records = warc.read(spark, path, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
