@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, extraction, mixing, neardup, quality, sanitise, urls, warc
+from tunestar.llm import decontaminate, extraction, mixing, neardup, neighbours, quality, sanitise, urls, warc
 from tunestar.session import new_workspace
 
 
@@ -81,3 +81,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
