@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, extraction, mixing, neardup, neighbours, quality, sanitise, urls, warc
+from tunestar.llm import decontaminate, extraction, lm, mixing, neardup, neighbours, quality, sanitise, urls, warc
 from tunestar.session import new_workspace
 
 
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by the attention model and by word frequencies."""
+    return lm.scored(table(spark, folder, "documents"))
