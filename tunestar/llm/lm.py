@@ -34,6 +34,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT = 4096
 CLASSES, SIZE, BLOCK = 32, 16, 16
-EVERY, STEPS, BATCH, SLICE = 16, 150, 256, 8192
+EVERY, STEPS, BATCH, SLICE = 32, 100, 256, 8192
 FREQUENT, DISCOUNT = 300_000, 0.75
 
 
@@ -59,10 +60,11 @@ class Encoder:
     """Subword ids of words, remembered; ids fit the model's tables.
 
     Ids 0 to KEPT-1 are the most frequent subwords.  Then come the rare ones
-    that continue and that start a word, and the end mark.
+    that continue and that start a word, and the end mark.  ``counts`` has the
+    count of each remembered word in ``table``.
     """
 
-    def __init__(self, ranks: bytes, kept: np.ndarray | None = None, limit: int = 1_000_000):
+    def __init__(self, ranks: bytes, kept: np.ndarray | None = None, table: dict[bytes, int] | None = None, limit: int = 1_000_000):
         pairs = dict((base64.b64decode(a), int(b)) for a, b in map(bytes.split, ranks.splitlines()))
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={})
         self.size = max(pairs.values()) + 1
@@ -71,13 +73,13 @@ class Encoder:
         self.kept = np.where(self.starts, KEPT + 1, KEPT)
         if kept is not None:
             self.kept[kept] = np.arange(len(kept))
-        self.limit = limit
+        self.limit, self.table = limit, table or {}
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ids, self.first = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        self.table = None
+        self.words: list[bytes] = []
+        self.ids, self.first, self.counts = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0)
 
     def raw(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words' subword ids in the vocabulary, and where each word's begin."""
@@ -90,27 +92,25 @@ class Encoder:
             first = np.cumsum([0, *map(len, each)])[:-1]
         return ids, first
 
-    def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' ids, each followed by the end mark, and the number of ids of each text."""
+    def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' ids, each text followed by the end mark, the number of ids of each text, and the place of every word in ``words``."""
         if len(self.known) > self.limit:
             self.forget()
-        new = list({w for words in texts for w in words if w not in self.known})
-        if new or self.table is None:
+        new = list(set().union(*texts).difference(self.known))
+        if new:
             ids, first = self.raw(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.first.append(first + sum(map(len, self.ids)))
-            self.ids.append(self.kept[ids].astype(np.int32))
-            self.ids, self.first = [np.concatenate(self.ids)], [np.concatenate(self.first)]
-            self.table = self.ids[0], np.append(self.first[0], len(self.ids[0]))
-        flat, first = self.table
+            self.known.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+            self.words += new
+            self.first = np.concatenate([self.first[:-1], first + len(self.ids), [len(self.ids) + len(ids)]])
+            self.ids = np.concatenate([self.ids, self.kept[ids].astype(np.int32)])
+            self.counts = np.concatenate([self.counts, np.array([self.table.get(word, 0) for word in new], np.float64)])
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        place = np.fromiter((self.known[w] for words in texts for w in words), np.int64, int(counts.sum()))
-        lengths = first[place + 1] - first[place]
+        place = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
+        lengths = self.first[place + 1] - self.first[place]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        within = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
-        ids = flat[np.repeat(first[place], lengths) + within]
+        ids = self.ids[np.repeat(self.first[place] - ends[:-1], lengths) + np.arange(ends[-1])]
         stops = ends[np.cumsum(counts)]
-        return np.insert(ids, stops, KEPT + 2), np.diff(np.concatenate([[0], stops])) + 1
+        return np.insert(ids, stops, KEPT + 2), np.diff(np.concatenate([[0], stops])) + 1, place
 
 
 @dataclass
@@ -140,7 +140,7 @@ def counted(last: np.ndarray, after: np.ndarray, n: np.ndarray, kept: np.ndarray
     of ``company`` over texts.
     """
     size, end = KEPT + 3, KEPT + 2
-    pairs = np.zeros((size, size), np.float64)
+    pairs = np.zeros((size, size), np.float32)
     np.add.at(pairs, (last, after), n)
     closing = pairs[:end, end].copy()  # how often a word ends with each id
     pairs[:end, end] = 0
@@ -160,19 +160,24 @@ def counted(last: np.ndarray, after: np.ndarray, n: np.ndarray, kept: np.ndarray
     total = pairs[:end].sum(axis=0) + np.where(begins, 0, 0.01)  # how words go on
     total[begins] = 0
     class_total = total @ member
-    go_on = pairs.copy()
-    go_on[end] = 0
-    go_on_class = go_on @ member
+    pairs[end] = 0
+    onward = pairs @ member
     weight = 5.0
     shared = np.divide(total, class_total[of], out=np.zeros(size), where=class_total[of] > 0)
-    in_class = (go_on + weight * shared) / (go_on_class[:, of] + weight)
-    in_class[:, begins] = (first / np.maximum(first_class[of], 1e-12))[begins]
-    stops = np.append((closing + 0.5) / (closing + go_on[:end].sum(axis=1) + 1), 1.0)
-    onward = (go_on_class + weight * class_total / class_total.sum()) / (go_on.sum(axis=1, keepdims=True) + weight)
+    begin = np.where(begins, first / np.maximum(first_class[of], 1e-12), 0)
+    begin[[KEPT, KEPT + 1]] /= rare  # a rare id stands for any of the vocabulary
+    shared[[KEPT, KEPT + 1]] /= rare
+    pairs[:, [KEPT, KEPT + 1]] /= rare
+    in_class = np.empty((size, size), np.float16)
+    for at in range(0, size, 256):
+        part = slice(at, at + 256)
+        likely = np.where(begins, begin, (pairs[part] + weight * shared) / (onward[part][:, of] + weight))
+        in_class[part] = np.log(np.maximum(likely, 1e-13))
+    gone_on = onward.sum(axis=1)
+    stops = np.append((closing + 0.5) / (closing + gone_on[:end] + 1), 1.0)
+    onward = (onward + weight * class_total / class_total.sum()) / (gone_on[:, None] + weight)
     by_class = (1 - stops)[:, None] * onward + stops[:, None] * (first_class / first_class.sum())
-    in_class[:, [KEPT, KEPT + 1]] /= rare  # a rare id stands for any of the vocabulary
-    with np.errstate(divide="ignore"):
-        return Counts(kept, of, np.maximum(np.log(by_class), -30).astype(np.float32), np.maximum(np.log(in_class), -30).astype(np.float16), vectors)
+    return Counts(kept, of, np.log(np.maximum(by_class, 1e-13)).astype(np.float32), in_class, vectors)
 
 
 def company(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -220,9 +225,10 @@ HIDDEN = np.where(FAR < 0, np.float32(-1e9), np.float32(0))
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
+    """Over the last axis, in place.  Scores stay far below 60, so no maximum needs to be taken off."""
+    np.minimum(x, np.float32(60), out=x)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= x @ np.ones((x.shape[-1], 1), np.float32)
     return x
 
 
@@ -388,7 +394,7 @@ def scored(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for batch in portions(batches, "text"):
             chosen = split_words(batch.column("text").take(pa.array(range(-seen % EVERY, batch.num_rows, EVERY), pa.int64())))
             seen += batch.num_rows
-            found, length = encoder.encode(chosen)
+            found, length, _ = encoder.encode(chosen)
             ids.append(found)
             lengths.append(length)
         return np.concatenate(ids), np.concatenate(lengths)
@@ -428,24 +434,25 @@ def scored(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, counts, w = model.value
-        encoder, table = Encoder(ranks, counts.kept), known.value
+        encoder = Encoder(ranks, counts.kept, known.value)
         for batch in portions(batches, "text"):
             texts = split_words(batch.column("text"))
-            ids, lengths = encoder.encode(texts)
-            seen = [[table.get(word, 0) for word in words] for words in texts]
-            base = [float(np.log10(np.array([*s, ends]) + 1.0).sum() - (len(s) + 1) * logs) for s in seen]
-            flat = np.array([n for s in seen for n in (*s, 0)], np.float64)
-            rare = [[word for word, c in zip(words, s) if not c] for words, s in zip(texts, seen)]
+            ids, lengths, place = encoder.encode(texts)
+            number = np.fromiter(map(len, texts), np.int64, len(texts))
+            text, n = np.repeat(np.arange(len(texts)), number), encoder.counts[place]
+            found = np.bincount(text, n > 0, minlength=len(texts)).astype(np.int64)
+            base = np.bincount(text, np.log10(n + 1), minlength=len(texts)) + np.log10(ends + 1) - (number + 1) * logs
+            offsets = np.concatenate([[0], np.cumsum(number - found)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("held_out"),
                     batch.column("row"),
-                    pa.array([len(s) + 1 for s in seen], pa.int64()),
-                    pa.array([len(s) - len(r) + (ends > 0) for s, r in zip(seen, rare)], pa.int64()),
-                    pa.array(base, pa.float64()),
-                    pa.array(log10_scores(w, counts, ids, lengths, flat)),
-                    pa.array(rare, pa.list_(pa.binary())),
+                    pa.array(number + 1),
+                    pa.array(found + (ends > 0)),
+                    pa.array(base),
+                    pa.array(log10_scores(w, counts, ids, lengths, np.insert(n, np.cumsum(number), 0))),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array([encoder.words[p] for p in place[n == 0]], pa.binary())),
                 ],
                 names=["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
             )
