@@ -8,21 +8,23 @@ register with the probability Jaccard similarity of their weighted sets.
 Arrivals later than every register's current first cannot matter, which ends
 the process early.
 
-Registers are combined into bands.  Texts that share a band are candidates
-and are verified by the exact Jaccard similarity of their shingle sets.
+Registers are combined into bands.  Texts that share a band are candidates.
+Those whose registers show that they are not similar enough are dropped; the
+others are verified by the exact Jaccard similarity of their shingle sets.
 
 * Equal texts are one text from the start, however many copies there are.
 * A shared band does not emit all pairs.  Each of its texts is compared with
   two of them: the one whose bands are shared most (an original rather than
-  one of its edited copies) and one chosen at random.  Only where a band then
-  still holds texts of different classes are the outsiders compared with all
-  texts of other classes, so no link between classes is lost.
+  one of its edited copies) and one chosen at random.  Texts that do not join
+  the first one's class are compared again among themselves, until a round
+  finds no more links.  Work per round is in proportion to the texts.
 * Classes are the connected components of verified links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +61,10 @@ def registers(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n: int
     return winner.reshape(n, size)
 
 
-def band_keys(texts: list[bytes], memory: Remembered) -> np.ndarray:
-    """One 64-bit key per text and band."""
-    kept = registers(*weighted_shingles(texts, memory, WIDTH), len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
-    key = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None, :], len(texts), axis=0)
+def band_keys(kept: np.ndarray) -> np.ndarray:
+    """One 64-bit key per text and band, from the registers."""
+    texts, kept = len(kept), kept.reshape(-1, BANDS, ROWS)
+    key = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None, :], texts, axis=0)
     for row in range(ROWS):
         key = mixed(key * MIX + kept[:, :, row])
     return key.view(np.int64)
@@ -74,25 +76,39 @@ def text_key(text: Column) -> Column:
 
 
 def banded(texts: DataFrame) -> DataFrame:
-    """(key, bands) for rows (key, text)."""
+    """(key, bands, sketch) for rows (key, text); the sketch is a byte of each register."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = hash_memory()
         for batch in portions(batches, "text"):
-            keys = band_keys(raw_texts(batch.column("text")), memory)
+            texts = raw_texts(batch.column("text"))
+            kept = registers(*weighted_shingles(texts, memory, WIDTH), len(texts), BANDS * ROWS)
+            keys, sketch = band_keys(kept), mixed(kept).astype(np.uint8)
             ends = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], names=["key", "bands"]
+                [batch.column("key"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel())), pa.array([x.tobytes() for x in sketch], pa.binary())],
+                names=["key", "bands", "sketch"],
             )
 
-    return texts.mapInArrow(run, "key binary, bands array<bigint>")
+    return texts.mapInArrow(run, "key binary, bands array<bigint>, sketch binary")
+
+
+def likely(pairs: DataFrame, sketches: DataFrame, at_least: float) -> DataFrame:
+    """The (src, dst) whose registers allow the similarity ``at_least``, within four standard errors."""
+    least = at_least - 4 * (at_least * (1 - at_least) / (BANDS * ROWS)) ** 0.5
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("one", "two"))
+            yield batch.select(["src", "dst"]).filter(pa.array((one == two).mean(axis=1) >= least) if batch.num_rows else pa.array([], pa.bool_()))
+
+    both = pairs.join(sketches.toDF("src", "one"), "src").join(sketches.toDF("dst", "two"), "dst")
+    return both.select("src", "dst", "one", "two").mapInArrow(run, "src binary, dst binary")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
-    """The (src, dst) of ``pairs`` whose shingle sets have the Jaccard similarity ``at_least``."""
-    wanted = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
-    needed = stored(texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "near-texts")
-    both = pairs.join(needed.toDF("src", "text"), "src").join(needed.toDF("dst", "other"), "dst")
+    """The (src, dst) of ``pairs`` whose shingle sets have the Jaccard similarity ``at_least``; ``texts`` has each key once."""
+    both = pairs.join(texts.toDF("src", "text"), "src").join(texts.toDF("dst", "other"), "dst")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = hash_memory()
@@ -113,37 +129,39 @@ def worded() -> Column:
     return F.col("text").rlike(r"[^\x20\x09-\x0D]")
 
 
-def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """(key, component) of the texts that share a band with another, and the verified links."""
+def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
+    """(key, component) of the texts that share a band with another."""
     texts = docs.where(worded()).select(text_key(F.col("text")).alias("key"), "text")
-    members = banded(texts).groupBy("key").agg(F.first("bands").alias("bands"))
-    members = stored(members.select("key", F.explode("bands").alias("band")), "near-bands")
+    found = stored(banded(texts).groupBy("key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-bands")
+    members = found.select("key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band"), "near-shared")
-
-    drawn = F.xxhash64("band", "key")
-    ranked = members.join(members.groupBy("key").agg(F.sum("n").alias("central")), "key")
-    hubs = ranked.groupBy("band").agg(
-        F.max(F.struct("central", "key")).getField("key").alias("most"),
-        F.min(F.struct(drawn.alias("drawn"), F.col("key"))).getField("key").alias("any"),
-    )
-    hubs = stored(hubs, "near-hubs")
-    compared = members.join(hubs, "band").select(F.col("key").alias("src"), F.explode(F.array("most", "any")).alias("dst"))
-    compared = stored(compared.where("src <> dst").distinct(), "near-pairs")
-    links = stored(similar(compared, texts, at_least), "near-links")
-    nodes = members.select(F.col("key").alias("node")).distinct()
-    classes = connected_components(nodes, links)
-
-    placed = members.select("band", "key").join(classes.toDF("key", "component"), "key")
-    heads = hubs.join(classes.toDF("most", "head"), "most").select("band", "head")
-    outside = placed.join(heads, "band").where("component <> head").select("band", F.col("key").alias("src"), F.col("component").alias("own"))
-    left = outside.join(placed.withColumnRenamed("key", "dst"), "band").where("own <> component").select("src", "dst").distinct()
-    left = stored(left.join(compared, ["src", "dst"], "left_anti"), "near-rest")
-    more = stored(similar(left, texts, at_least), "near-more")
-    if not more.isEmpty():
-        links = links.union(more)
-        classes = connected_components(nodes, links)
-    return stored(classes.toDF("key", "component"), "near-classes"), links
+    members = members.join(shared, "band")
+    members = stored(members.join(members.groupBy("key").agg(F.sum("n").alias("central")), "key").select("band", "key", "central"), "near-shared")
+    nodes = stored(members.select(F.col("key").alias("node")).distinct(), "near-nodes")
+    sketches = found.select("key", "sketch").join(nodes.toDF("key"), "key", "left_semi")
+
+    links, rest = [], members
+    while True:
+        hubs = rest.groupBy("band").agg(
+            F.max(F.struct("central", "key")).getField("key").alias("most"),
+            F.min(F.struct(F.xxhash64("band", "key").alias("drawn"), F.col("key"))).getField("key").alias("any"),
+        )
+        hubs = stored(hubs, "near-hubs")
+        pairs = rest.join(hubs, "band").select(F.col("key").alias("src"), F.explode(F.array("most", "any")).alias("dst"))
+        pairs = stored(likely(pairs.where("src <> dst").distinct(), sketches, at_least), "near-pairs")
+        wanted = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
+        needed = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+        more = stored(similar(pairs, stored(needed, "near-texts"), at_least), "near-links") if not pairs.isEmpty() else pairs
+        if links and more.isEmpty():
+            break
+        links.append(more)
+        classes = stored(connected_components(nodes, reduce(DataFrame.union, links)).toDF("key", "component"), "near-classes")
+        heads = hubs.join(classes.toDF("most", "head"), "most").select("band", "head")
+        rest = rest.join(classes, "key").join(heads, "band").where("component <> head").select("band", "key", "central")
+        rest = stored(rest, "near-rest")
+        if rest.isEmpty():
+            break
+    return classes
 
 
 def row_key() -> Column:
@@ -153,7 +171,7 @@ def row_key() -> Column:
 
 def classed_rows(docs: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
     """Rows (doc_id, row, component) of ``docs``, and for each component its class_id, first row and size."""
-    classes, _ = text_classes(docs, at_least)
+    classes = text_classes(docs, at_least)
     rows = docs.select("doc_id", F.when(worded(), text_key(F.col("text"))).alias("key"), row_key().alias("row"))
     rows = stored(
         rows.join(classes, "key", "left").select("doc_id", "row", F.coalesce("component", "key").alias("component")), "near-rows"
