@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import shared_dir
+
 PART = "__key_part"
 POS = "__key_pos"
 OFFSET = "__key_offset"
@@ -46,19 +48,19 @@ def surrogate_key(
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
     rows = df.distinct() if distinct else df
     order = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
-    # A fixed number of ranges keeps adaptive execution from merging them, so
-    # both uses of the placement below see the same partition numbers.
-    placed = rows.repartitionByRange(n, *order)
-    counts = placed.groupBy(F.spark_partition_id().alias(PART)).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(PART, (F.sum("__n").over(running) - F.col("__n")).alias(OFFSET))
     # Within a sorted range, the row's position is the low 33 bits of
     # monotonically_increasing_id (the high bits hold the partition number).
-    numbered = placed.sortWithinPartitions(*order).select(
+    # The checkpoint fixes each row's range and position once: the counts and
+    # the keys below both read it, so they agree however ranges were sampled.
+    shared_dir(spark)
+    numbered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).select(
         "*",
         F.spark_partition_id().alias(PART),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(POS),
-    )
+    ).checkpoint()
+    counts = numbered.groupBy(PART).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select(PART, (F.sum("__n").over(running) - F.col("__n")).alias(OFFSET))
     keyed = numbered.join(F.broadcast(offsets), PART, "inner")
     key = (start_col + F.col(OFFSET) + F.col(POS)).cast("bigint")
     return keyed.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])

@@ -46,8 +46,12 @@ def _staged_where(spark, folder, condition, fraction=cf.CUT) -> DataFrame:
     return cf.conform_staging_events(tables.listen_events(spark, folder).where(condition), fraction)
 
 
-def star_tables(spark: SparkSession, folder: str, fraction: str = cf.CUT) -> dict[str, DataFrame]:
-    """The five star tables as one run's inserts produce them (not stored)."""
+def star_tables(spark: SparkSession, folder: str, fraction: str = cf.CUT, keys: bool = True) -> dict[str, DataFrame]:
+    """The five star tables as one run's inserts produce them (not stored).
+
+    Without ``keys`` the song plays are not numbered, which saves a shuffle
+    and a write where no one reads ``songplay_id``.
+    """
     plays = F.col("page").startswith(PLAY_PAGE)
     so = staging_songs(spark, folder, fraction)
     songs = star.build_songs(so)
@@ -57,7 +61,7 @@ def star_tables(spark: SparkSession, folder: str, fraction: str = cf.CUT) -> dic
         "songs": songs,
         "artists": artists,
         "time": star.build_time(_staged_where(spark, folder, plays & _present("ts"), fraction)),
-        "songplays": star.build_songplays(
+        "songplays": (star.build_songplays if keys else star.songplay_candidates)(
             _staged_where(spark, folder, plays & _present("ts", "song", "userId"), fraction), songs, artists
         ),
     }
@@ -84,24 +88,38 @@ def validate_staging_values(spark, folder):
 
 # ---------------------------------------------------------------- star
 
-def build_users(spark, folder):
-    return star_tables(spark, folder)["users"]
+def stored_rows(spark, name: str, rows: DataFrame, warehouse=None) -> DataFrame:
+    """Append ``rows`` to a table of ``warehouse`` (default: a new one) and return what it holds."""
+    wh = warehouse or _warehouse(spark)
+    if name == "songplays":
+        rows = rows.withColumn("songplay_id", F.col("songplay_id") + wh.next_key())
+    wh.append(name, rows)
+    return wh.table(name)
+
+
+def build_users(spark, folder, warehouse=None):
+    """Append the users of the log to the users table."""
+    return stored_rows(spark, "users", star_tables(spark, folder, keys=False)["users"], warehouse)
 
 
-def build_songs(spark, folder):
-    return star.build_songs(staging_songs(spark, folder))
+def build_songs(spark, folder, warehouse=None):
+    """Append the catalog's songs to the songs table."""
+    return stored_rows(spark, "songs", star.build_songs(staging_songs(spark, folder)), warehouse)
 
 
-def build_artists(spark, folder):
-    return star.build_artists(staging_songs(spark, folder))
+def build_artists(spark, folder, warehouse=None):
+    """Append the catalog's artists to the artists table."""
+    return stored_rows(spark, "artists", star.build_artists(staging_songs(spark, folder)), warehouse)
 
 
-def build_time(spark, folder):
-    return star_tables(spark, folder)["time"]
+def build_time(spark, folder, warehouse=None):
+    """Append every play's instant to the time table."""
+    return stored_rows(spark, "time", star_tables(spark, folder, keys=False)["time"], warehouse)
 
 
-def build_songplays(spark, folder):
-    return star_tables(spark, folder)["songplays"]
+def build_songplays(spark, folder, warehouse=None):
+    """Append the song plays to the fact table; keys go on above the highest stored one."""
+    return stored_rows(spark, "songplays", star_tables(spark, folder)["songplays"], warehouse)
 
 
 def build_songplays_rounded(spark, folder):
@@ -115,12 +133,12 @@ def star_join(spark, folder):
 
 
 def filter_users_by_gender_level(spark, folder, gender: str = "F", level: str = "paid"):
-    users = star_tables(spark, folder)["users"]
+    users = star_tables(spark, folder, keys=False)["users"]
     return users.where((F.col("gender") == gender) & (F.col("level") == level))
 
 
 def filter_songs_by_year(spark, folder, first: int = 2000, last: int = 2009):
-    songs = star_tables(spark, folder)["songs"]
+    songs = star_tables(spark, folder, keys=False)["songs"]
     return songs.where(F.col("year").between(first, last))
 
 
@@ -135,7 +153,7 @@ def headline_artist_location(artists: DataFrame, records: DataFrame):
 
 def filter_artists_by_location(spark, folder, location: str | None = None):
     """Artists at one place; by default the place of the most-catalogued artist."""
-    artists = star_tables(spark, folder)["artists"]
+    artists = star_tables(spark, folder, keys=False)["artists"]
     if location is None:
         target = headline_artist_location(artists, tables.song_records(spark, folder))
     else:
@@ -160,21 +178,21 @@ def check_unique(spark, folder):
 
 
 def check_foreign_keys(spark, folder):
-    return quality.check_foreign_keys(star_tables(spark, folder))
+    return quality.check_foreign_keys(star_tables(spark, folder, keys=False))
 
 
 def top_songs(spark, folder):
-    t = star_tables(spark, folder)
+    t = star_tables(spark, folder, keys=False)
     return ranking.top_songs(t["songplays"], t["songs"])
 
 
 def top_artists(spark, folder):
-    t = star_tables(spark, folder)
+    t = star_tables(spark, folder, keys=False)
     return ranking.top_artists(t["songplays"], t["artists"])
 
 
 def top_songs_per_level(spark, folder):
-    return ranking.top_songs_per_level(star_tables(spark, folder)["songplays"])
+    return ranking.top_songs_per_level(star_tables(spark, folder, keys=False)["songplays"])
 
 
 def ambiguous_artist_names(spark, folder):
@@ -445,19 +463,19 @@ def write_fact_sorted(spark, folder):
 def load_staging_events(spark, folder):
     """Strict load of delivered log lines through the path list.
 
-    Evaluating the result fails, naming the first bad line, when any line is
-    bad; otherwise it holds one staging row per object.
+    A bad line fails the load, which names the first one, and the table keeps
+    its rows; otherwise one row per object is appended.
     """
     from tunestar.sources import json_lines
 
-    return json_lines.load_mapped(tables.landing_lines(spark, folder), tables.log_jsonpaths(spark, folder))
+    return stored_rows(spark, "staging_events", json_lines.load_mapped(tables.landing_lines(spark, folder), tables.log_jsonpaths(spark, folder)))
 
 
 def load_staging_songs(spark, folder):
     """Strict load of delivered catalog lines by key name."""
     from tunestar.sources import json_lines
 
-    return json_lines.load_auto(tables.landing_lines(spark, folder))
+    return stored_rows(spark, "staging_songs", json_lines.load_auto(tables.landing_lines(spark, folder)))
 
 
 def quarantine_landing_lines(spark, folder):
@@ -534,7 +552,7 @@ def upgrade_propensity(spark, folder):
 def song_recommendations(spark, folder):
     from tunestar.operators import ml
 
-    t = star_tables(spark, folder)
+    t = star_tables(spark, folder, keys=False)
     return ml.song_recommendations(t["songplays"], t["songs"])
 
 
@@ -549,7 +567,7 @@ def listener_funnel(spark, folder):
 def catalog_coverage(spark, folder):
     from tunestar.operators import engagement
 
-    t = star_tables(spark, folder)
+    t = star_tables(spark, folder, keys=False)
     return engagement.catalog_coverage(t["songplays"], t["songs"])
 
 

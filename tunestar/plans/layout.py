@@ -85,6 +85,11 @@ def bin_of(value: Column, edges: list[float]) -> Column:
     return tree(0, len(edges))
 
 
+# Files of an interleaved table: with five columns, two of the six bits that
+# tell 64 files apart halve one column again.
+SKIP_FILES = 64
+
+
 def layout_interleaved(df: DataFrame, columns: tuple[str, ...], n: int, bits: int = ZBITS) -> DataFrame:
     """Rows ordered by an equal-weight Z-order over ``columns``.
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ class Warehouse:
         if spec.layout == "even":
             return layout.layout_even(rows, self.buckets)
         if spec.layout == "interleaved":
-            return layout.layout_interleaved(rows, spec.sort_by, self.buckets)
+            return layout.layout_interleaved(rows, spec.sort_by, max(self.buckets, layout.SKIP_FILES))
         return layout.layout_auto(rows)
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -153,7 +155,9 @@ class Warehouse:
         """Steps of ``run_id`` recorded in the load log: step -> latest record."""
         try:
             log = self.spark.read.schema("run_id string, step string, state string, files string").json(self._log_path())
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         # The log holds a few rows per step and run: a bounded collect.
         rows = log.where(F.col("run_id") == run_id).collect()
@@ -169,31 +173,39 @@ class Warehouse:
             "append"
         ).json(self._log_path())
 
+    def write_once(self, run_id: str, step: str, rows: Callable[[], DataFrame]) -> None:
+        """Append ``rows()`` to table ``step`` exactly once for ``run_id``, whatever stops in between.
+
+        The table's files are recorded before the write and a commit record
+        follows it.  A start record without one means that the write may have
+        left some of its files, or all: the table then continues in a new
+        folder with the recorded files' rows, and the write is done again.
+        """
+        record = self.logged(run_id).get(step)
+        if record and record["state"] == "committed":
+            return
+        current = self.table(step).inputFiles()
+        if record and set(current) != set(before := json.loads(record["files"])):
+            schema = self.table(step).schema
+            kept = self.spark.read.schema(schema).parquet(*before) if before else self.spark.createDataFrame([], schema)
+            place = f"{self.location(step)}-{uuid.uuid4().hex[:8]}"
+            self.spark.sql(f"ALTER TABLE {self.qualified(step)} SET LOCATION '{place}'")
+            self.append(step, kept)
+            current = self.table(step).inputFiles()
+        self._record(run_id, step, "started", current)
+        self.append(step, rows())
+        self._record(run_id, step, "committed", [])
+
     def resumable_load(
         self, run_id: str, raw_events: DataFrame, raw_songs: DataFrame, until: str | None = None, fraction: str = cf.CUT
     ) -> None:
         """Run the load's steps not yet committed for ``run_id``, in order.
 
-        Before a write the table's current files are recorded; after it, a
-        commit record is added.  On restart a step with a start record but no
-        commit record is checked against the table's files: if new files are
-        present the write had committed and is not repeated.  ``until`` stops
-        after the named step (a partial run, as a scheduler might do).
+        ``until`` stops after the named step (a partial run, as a scheduler
+        might do).
         """
-        done = self.logged(run_id)
         for step in LOAD_STEPS:
-            rec = done.get(step)
-            if rec and rec["state"] == "committed":
-                if step == until:
-                    return
-                continue
-            current = set(self.table(step).inputFiles())
-            if rec and rec["state"] == "started" and current - set(json.loads(rec["files"])):
-                self._record(run_id, step, "committed", sorted(current))
-            else:
-                self._record(run_id, step, "started", sorted(current))
-                self.append(step, self.step_rows(step, raw_events, raw_songs, fraction))
-                self._record(run_id, step, "committed", [])
+            self.write_once(run_id, step, lambda: self.step_rows(step, raw_events, raw_songs, fraction))
             if step == until:
                 return
 
@@ -205,7 +217,9 @@ class Warehouse:
     def loaded_files(self) -> DataFrame:
         try:
             return self.spark.read.schema("source_file string").parquet(self._loaded_files_path())
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "source_file string")
 
     def load_files(self, batch: DataFrame) -> None:
@@ -213,15 +227,18 @@ class Warehouse:
 
         Staging takes every row of each new file (repeats inside a file kept).
         users, time and songplays take only rows they do not hold yet, so the
-        star stays equal to one load of everything delivered so far.  The file
-        names are recorded last: a batch stopped after its staging write but
-        before that record would stage its rows twice if offered again (the
-        star appends remove rows already present either way).
+        star stays equal to one load of everything delivered so far.  A batch
+        that stopped part-way is offered again as it was: its staging write is
+        known by the batch's file names and not repeated.
         """
         new = batch.join(self.loaded_files(), "source_file", "left_anti")
         files = new.select("source_file").distinct()
         staged = cf.conform_staging_events(new)
-        self.append("staging_events", staged)
+        # An order-free hash of the names identifies the batch without collecting them.
+        names = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("source_file").cast("decimal(38,0)"))).first()
+        if not names[0]:
+            return
+        self.write_once(f"files-{names[0]}-{names[1]}", "staging_events", lambda: staged)
         self.append("users", star.build_users(staged).subtract(self.table("users")))
         self.append("time", star.build_time(staged).subtract(self.table("time")))
         fresh = star.songplay_candidates(staged, self.table("songs"), self.table("artists")).subtract(
