@@ -14,10 +14,9 @@ others are verified by the exact Jaccard similarity of their shingle sets.
 
 * Equal texts are one text from the start, however many copies there are.
 * A shared band does not emit all pairs.  Each of its texts is compared with
-  two of them: the one whose bands are shared most (an original rather than
-  one of its edited copies) and one chosen at random.  Texts that do not join
-  the first one's class are compared again among themselves, until a round
-  finds no more links.  Work per round is in proportion to the texts.
+  the one whose bands are shared most: an original rather than one of its
+  edited copies.  Texts that do not join its class are compared again among
+  themselves, also with one chosen at random, until a round finds no more links.  Work per round is in proportion to the texts.
 * Classes are the connected components of verified links.
 """
 
@@ -147,7 +146,7 @@ def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
             F.min(F.struct(F.xxhash64("band", "key").alias("drawn"), F.col("key"))).getField("key").alias("any"),
         )
         hubs = stored(hubs, "near-hubs")
-        pairs = rest.join(hubs, "band").select(F.col("key").alias("src"), F.explode(F.array("most", "any")).alias("dst"))
+        pairs = rest.join(hubs, "band").select(F.col("key").alias("src"), F.explode(F.array("most", "any") if links else F.array("most")).alias("dst"))
         pairs = stored(likely(pairs.where("src <> dst").distinct(), sketches, at_least), "near-pairs")
         wanted = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
         needed = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
