@@ -65,16 +65,21 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -50, 50)))
 
 
-def sparse_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(row, place) of every feature of every text."""
-    memory, rows, places = Remembered(word_features), [], []
-    for i, text in enumerate(texts):
+def sparse_rows(texts: list[bytes], grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place) of every telling feature of every text; see ``train``."""
+    memory, rows = Remembered(word_features, limit=100_000), []
+    seen, lean = np.zeros(SHAPES + (1 << BITS), np.int32), np.zeros(SHAPES + (1 << BITS))
+    for text, apart in zip(texts, (grades - grades.mean()) / max(grades.std(), 1e-9)):
         words = text.split()
         distinct = set(words)
-        found = [p for w in distinct for p in memory[w]] + shape_features(text, len(words), len(distinct))
-        rows.append(np.full(len(found), i, np.int32))
-        places.append(np.array(found, np.int32))
-    return np.concatenate(rows), np.concatenate(places)
+        found = np.array([p for w in distinct for p in memory[w]] + shape_features(text, len(words), len(distinct)), np.int32)
+        np.add.at(seen, found, 1)
+        np.add.at(lean, found, apart)
+        rows.append(found)
+    telling = (lean <= -SIGNAL * np.sqrt(seen)) & (seen >= SEEN_IN)
+    telling[:SHAPES] = True
+    rows = [found[telling[found]] for found in rows]
+    return np.repeat(np.arange(len(rows)), [len(found) for found in rows]), np.concatenate(rows)
 
 
 def train(texts: list[bytes], grades: np.ndarray, rounds: int = 600, rate: float = 0.1, decay: float = 1e-5) -> OrdinalModel:
@@ -88,12 +93,8 @@ def train(texts: list[bytes], grades: np.ndarray, rounds: int = 600, rate: float
     n, cuts = len(texts), GRADES - 1
     if n == 0:
         return OrdinalModel({}, np.arange(cuts) - float(cuts))
-    row, place = sparse_rows(texts)
-    seen = np.bincount(place)
-    lean = np.bincount(place, (grades - grades.mean())[row]) / np.maximum(grades.std(), 1e-9)
-    telling = (place < SHAPES) | ((lean <= -SIGNAL * np.sqrt(seen)) & (seen >= SEEN_IN))[place]
-    used, place = np.unique(place[telling], return_inverse=True)
-    row = row[telling]
+    row, place = sparse_rows(texts, grades)
+    used, place = np.unique(place, return_inverse=True)
     weights, gaps = np.zeros(len(used)), np.zeros(cuts)  # first threshold, then logs of the gaps
     gaps[0] = -1.0
     state = [np.zeros_like(x) for x in (weights, weights, gaps, gaps)]
