@@ -13,11 +13,14 @@ Those whose registers show that they are not similar enough are dropped; the
 others are verified by the exact Jaccard similarity of their shingle sets.
 
 * Equal texts are one text from the start, however many copies there are.
-* A shared band does not emit all pairs.  Each of its texts is compared with
-  the one whose bands are shared most: an original rather than one of its
-  edited copies.  Texts that do not join its class are compared again among
-  themselves, also with one chosen at random, until a round finds no more links.  Work per round is in proportion to the texts.
+* A shared band does not emit all pairs.  Each of its texts is first compared
+  with the one whose bands are shared most: an original rather than one of its
+  edited copies.  Texts outside its class are compared again, with up to
+  ``HUBS`` of their own, until a round finds no more links.  Work per round is
+  in proportion to the texts.
 * Classes are the connected components of verified links.
+* Small sides of joins are written first, so that their real size decides
+  whether the other side, often whole texts, needs a shuffle.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from tunestar.operators.graph import connected_components
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+HUBS = 8
 
 
 def registers(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -102,11 +106,11 @@ def likely(pairs: DataFrame, sketches: DataFrame, at_least: float) -> DataFrame:
             yield batch.select(["src", "dst"]).filter(pa.array((one == two).mean(axis=1) >= least) if batch.num_rows else pa.array([], pa.bool_()))
 
     both = pairs.join(sketches.toDF("src", "one"), "src").join(sketches.toDF("dst", "two"), "dst")
-    return both.select("src", "dst", "one", "two").mapInArrow(run, "src binary, dst binary")
+    return both.select("src", "dst", "one", "two").mapInArrow(run, "src bigint, dst bigint")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
-    """The (src, dst) of ``pairs`` whose shingle sets have the Jaccard similarity ``at_least``; ``texts`` has each key once."""
+    """The (src, dst) of ``pairs`` whose shingle sets have the Jaccard similarity ``at_least``; ``texts`` has each id once."""
     both = pairs.join(texts.toDF("src", "text"), "src").join(texts.toDF("dst", "other"), "dst")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +124,7 @@ def similar(pairs: DataFrame, texts: DataFrame, at_least: float = SIMILARITY) ->
                 keep.append(shared >= at_least * (len(a) + len(b) - shared))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("src", "dst", "text", "other").mapInArrow(run, "src binary, dst binary")
+    return both.select("src", "dst", "text", "other").mapInArrow(run, "src bigint, dst bigint")
 
 
 def worded() -> Column:
@@ -128,39 +132,57 @@ def worded() -> Column:
     return F.col("text").rlike(r"[^\x20\x09-\x0D]")
 
 
+def compared(pairs: DataFrame, texts: DataFrame, found: DataFrame, at_least: float) -> DataFrame:
+    """The (src, dst) of ``pairs`` that are similar enough, judged by their registers and then by their texts."""
+    pairs = stored(likely(pairs.distinct(), found.select("id", "sketch"), at_least), "near-pairs")
+    if pairs.isEmpty():
+        return pairs
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    wanted = stored(found.select("id", "key").join(stored(wanted, "near-wanted"), "id", "left_semi"), "near-keys")
+    needed = texts.join(wanted, "key").groupBy("id").agg(F.first("text").alias("text"))
+    return stored(similar(pairs, stored(needed, "near-texts"), at_least), "near-links")
+
+
 def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
-    """(key, component) of the texts that share a band with another."""
+    """(key, component) of every distinct text that has words."""
     texts = docs.where(worded()).select(text_key(F.col("text")).alias("key"), "text")
-    found = stored(banded(texts).groupBy("key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-bands")
-    members = found.select("key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = members.join(shared, "band")
-    members = stored(members.join(members.groupBy("key").agg(F.sum("n").alias("central")), "key").select("band", "key", "central"), "near-shared")
-    nodes = stored(members.select(F.col("key").alias("node")).distinct(), "near-nodes")
-    sketches = found.select("key", "sketch").join(nodes.toDF("key"), "key", "left_semi")
-
-    links, rest = [], members
-    while True:
-        hubs = rest.groupBy("band").agg(
-            F.max(F.struct("central", "key")).getField("key").alias("most"),
-            F.min(F.struct(F.xxhash64("band", "key").alias("drawn"), F.col("key"))).getField("key").alias("any"),
-        )
-        hubs = stored(hubs, "near-hubs")
-        pairs = rest.join(hubs, "band").select(F.col("key").alias("src"), F.explode(F.array("most", "any") if links else F.array("most")).alias("dst"))
-        pairs = stored(likely(pairs.where("src <> dst").distinct(), sketches, at_least), "near-pairs")
-        wanted = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
-        needed = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-        more = stored(similar(pairs, stored(needed, "near-texts"), at_least), "near-links") if not pairs.isEmpty() else pairs
-        if links and more.isEmpty():
+    found = banded(texts).groupBy("key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    found = stored(found.withColumn("id", F.monotonically_increasing_id()), "near-bands")
+    members = found.select("id", F.explode("bands").alias("band"))
+    shared = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-shared")
+    members = stored(members.join(shared, "band"), "near-members")
+    nodes = stored(members.groupBy("id").agg(F.sum("n").alias("central")), "near-nodes")
+    members = members.join(nodes, "id").select("band", "id", "central")
+
+    hubs = stored(members.groupBy("band").agg(F.max(F.struct("central", "id")).getField("id").alias("hub")), "near-hubs")
+    members = stored(members.join(hubs, "band").select("band", "id", "hub"), "near-compared")
+    links = compared(members.where("id <> hub").select(F.col("id").alias("src"), F.col("hub").alias("dst")), texts, found, at_least)
+    classes = stored(connected_components(nodes.select(F.col("id").alias("node")), links).toDF("id", "component"), "near-classes")
+
+    # Texts outside the class of their band's hub.
+    heads = classes.toDF("hub", "head")
+    rest = members.join(classes, "id").join(heads, "hub").where("component <> head").select("band", "id", "component")
+    rest, late, turn = stored(rest, "near-rest"), [], 0
+    while not rest.isEmpty():
+        turn += 1
+        place = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUBS))
+        chosen = F.array_compact(F.array(*(F.min(F.when(place == k, F.struct("id", "component"))) for k in range(HUBS))))
+        hubs = stored(rest.groupBy("band").agg(chosen.alias("hubs"), F.count(F.lit(1)).alias("n")).where("n > 1"), "near-hubs")
+        rest = rest.join(hubs, "band")
+        pairs = rest.select("id", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
+        more = compared(pairs.select(F.greatest("id", "hub.id").alias("src"), F.least("id", "hub.id").alias("dst")), texts, found, at_least)
+        if more.isEmpty():
             break
-        links.append(more)
-        classes = stored(connected_components(nodes, reduce(DataFrame.union, links)).toDF("key", "component"), "near-classes")
-        heads = hubs.join(classes.toDF("most", "head"), "most").select("band", "head")
-        rest = rest.join(classes, "key").join(heads, "band").where("component <> head").select("band", "key", "central")
-        rest = stored(rest, "near-rest")
-        if rest.isEmpty():
-            break
-    return classes
+        late.append(more)
+        # A hub has met its whole band.
+        rest = stored(rest.where(~F.exists("hubs", lambda h: h["id"] == F.col("id"))).select("band", "id", "component"), "near-rest")
+    if late:
+        ends = reduce(DataFrame.union, late).join(classes.toDF("src", "one"), "src").join(classes.toDF("dst", "two"), "dst")
+        ends = stored(ends.select(F.col("one").alias("src"), F.col("two").alias("dst")).distinct(), "near-joined")
+        joined = connected_components(ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), ends)
+        classes = classes.join(stored(joined.toDF("component", "whole"), "near-whole"), "component", "left")
+        classes = stored(classes.select("id", F.coalesce("whole", "component").alias("component")), "near-classes")
+    return found.select("key", "id").join(classes, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
 
 
 def row_key() -> Column:
@@ -172,9 +194,7 @@ def classed_rows(docs: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame
     """Rows (doc_id, row, component) of ``docs``, and for each component its class_id, first row and size."""
     classes = text_classes(docs, at_least)
     rows = docs.select("doc_id", F.when(worded(), text_key(F.col("text"))).alias("key"), row_key().alias("row"))
-    rows = stored(
-        rows.join(classes, "key", "left").select("doc_id", "row", F.coalesce("component", "key").alias("component")), "near-rows"
-    )
+    rows = stored(rows.join(classes, "key", "left").select("doc_id", "row", "component"), "near-rows")
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("class_id"), F.col("row").alias("first")))
     sizes = rows.where("component is not null").groupBy("component").agg(first.alias("head"), F.count(F.lit(1)).alias("copies"))
     return rows, sizes.select("component", "head.class_id", "head.first", "copies")
