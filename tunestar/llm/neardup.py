@@ -13,11 +13,12 @@ Those whose registers show that they are not similar enough are dropped; the
 others are verified by the exact Jaccard similarity of their shingle sets.
 
 * Equal texts are one text from the start, however many copies there are.
-* A shared band does not emit all pairs.  Each of its texts is first compared
-  with the one whose bands are shared most: an original rather than one of its
-  edited copies.  Texts outside its class are compared again, with up to
-  ``HUBS`` of their own, until a round finds no more links.  Work per round is
-  in proportion to the texts.
+* A shared band does not emit all pairs.  Its hub is the text whose bands are
+  shared most: an original rather than one of its edited copies.  Each text is
+  first compared with the greatest hub of its bands, which settles most
+  classes with one comparison a text.  Where a text and a band's hub are then of
+  different classes, the two are compared, and the band's texts of such kind
+  with up to ``HUBS`` of their own, until a round finds no more links.
 * Classes are the connected components of verified links.
 * Small sides of joins are written first, so that their real size decides
   whether the other side, often whole texts, needs a shuffle.
@@ -154,15 +155,17 @@ def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     nodes = stored(members.groupBy("id").agg(F.sum("n").alias("central")), "near-nodes")
     members = members.join(nodes, "id").select("band", "id", "central")
 
-    hubs = stored(members.groupBy("band").agg(F.max(F.struct("central", "id")).getField("id").alias("hub")), "near-hubs")
-    members = stored(members.join(hubs, "band").select("band", "id", "hub"), "near-compared")
-    links = compared(members.where("id <> hub").select(F.col("id").alias("src"), F.col("hub").alias("dst")), texts, found, at_least)
+    hubs = stored(members.groupBy("band").agg(F.max(F.struct("central", "id")).alias("top")), "near-hubs")
+    members = stored(members.join(hubs, "band").select("band", "id", "top"), "near-compared")
+    greatest = members.groupBy("id").agg(F.max("top").getField("id").alias("hub")).where("id <> hub")
+    links = compared(greatest.toDF("src", "dst"), texts, found, at_least)
     classes = stored(connected_components(nodes.select(F.col("id").alias("node")), links).toDF("id", "component"), "near-classes")
 
     # Texts outside the class of their band's hub.
-    heads = classes.toDF("hub", "head")
-    rest = members.join(classes, "id").join(heads, "hub").where("component <> head").select("band", "id", "component")
+    members, heads = members.select("band", "id", F.col("top.id").alias("hub")), classes.toDF("hub", "head")
+    rest = members.join(classes, "id").join(heads, "hub").where("component <> head").select("band", "id", "component", "hub")
     rest, late, turn = stored(rest, "near-rest"), [], 0
+    owed = rest.select("id", "hub")
     while not rest.isEmpty():
         turn += 1
         place = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUBS))
@@ -170,7 +173,9 @@ def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
         hubs = stored(rest.groupBy("band").agg(chosen.alias("hubs"), F.count(F.lit(1)).alias("n")).where("n > 1"), "near-hubs")
         rest = rest.join(hubs, "band")
         pairs = rest.select("id", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
-        more = compared(pairs.select(F.greatest("id", "hub.id").alias("src"), F.least("id", "hub.id").alias("dst")), texts, found, at_least)
+        pairs = pairs.select("id", "hub.id").toDF("id", "hub")
+        pairs = pairs.union(owed) if turn == 1 else pairs
+        more = compared(pairs.select(F.greatest("id", "hub").alias("src"), F.least("id", "hub").alias("dst")), texts, found, at_least)
         if more.isEmpty():
             break
         late.append(more)
