@@ -53,6 +53,22 @@ def test_near_duplicate_classes_equal_brute_force(spark, sf01):
     assert {r.doc_id: r.class_id for r in neardup.near_duplicates(docs).collect()} == {i: root(i) for i in words}
 
 
+def test_texts_like_a_shortened_copy_only_join_its_class(spark):
+    random = np.random.default_rng(4)
+
+    def shortened(parts, run):
+        """Without two runs of ``run`` parts each."""
+        one, two = sorted(random.choice(len(parts) // run, 2, replace=False) * run)
+        return parts[:one] + parts[one + run : two] + parts[two + run :]
+
+    original = [" ".join(f"w{15 * k + i}" for i in range(15)) for k in range(40)]
+    copies = [shortened(original, 3) for _ in range(400)]
+    # 0.85 like their copy, 0.70 like the original.
+    texts = {" ".join(t): None for t in [original, *copies, *(shortened(copy, 2) for copy in copies[:20])]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.class_id, r.copies) for r in neardup.near_duplicates(docs).collect()} == {(0, len(texts))}
+
+
 def test_test_items_are_found_inside_long_texts(spark, odd_docs):
     items = [(10, "very100 very101 very102 very103 very104 very105 very106"), (11, "word1 word9 word3 word4 word5 word6"), (12, "one two"), (13, None), (None, LONG.upper())]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

@@ -14,10 +14,11 @@ others are verified by the exact Jaccard similarity of their shingle sets.
 
 * Equal texts are one text from the start, however many copies there are.
 * A shared band does not emit all pairs.  Each of its texts is first compared
-  with the one whose bands are shared most: an original rather than one of its
-  edited copies.  Texts outside its class are compared again, with up to
-  ``HUBS`` of their own, until a round finds no more links.  Work per round is
-  in proportion to the texts.
+  with the band's hub, the one whose bands are shared most: an original rather
+  than one of its edited copies.  Texts outside the hub's class then meet all
+  texts of other classes in the band, those of the hub's class included.  The
+  registers of all these pairs are compared; the likely ones are verified most
+  similar first, until none of different classes is left.
 * Classes are the connected components of verified links.
 * Small sides of joins are written first, so that their real size decides
   whether the other side, often whole texts, needs a shuffle.
@@ -26,7 +27,6 @@ others are verified by the exact Jaccard similarity of their shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ from tunestar.operators.graph import connected_components
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-HUBS = 8
+TILE, NEAREST = 1024, 2
 
 
 def registers(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -96,9 +96,14 @@ def banded(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key binary, bands array<bigint>, sketch binary")
 
 
+def least_agreement(at_least: float) -> float:
+    """The share of equal registers four standard errors below the similarity ``at_least``."""
+    return at_least - 4 * (at_least * (1 - at_least) / (BANDS * ROWS)) ** 0.5
+
+
 def likely(pairs: DataFrame, sketches: DataFrame, at_least: float) -> DataFrame:
-    """The (src, dst) whose registers allow the similarity ``at_least``, within four standard errors."""
-    least = at_least - 4 * (at_least * (1 - at_least) / (BANDS * ROWS)) ** 0.5
+    """The (src, dst) whose registers allow the similarity ``at_least``."""
+    least = least_agreement(at_least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +138,8 @@ def worded() -> Column:
 
 
 def compared(pairs: DataFrame, texts: DataFrame, found: DataFrame, at_least: float) -> DataFrame:
-    """The (src, dst) of ``pairs`` that are similar enough, judged by their registers and then by their texts."""
-    pairs = stored(likely(pairs.distinct(), found.select("id", "sketch"), at_least), "near-pairs")
+    """The (src, dst) of ``pairs`` whose texts are similar enough."""
+    pairs = stored(pairs, "near-pairs")
     if pairs.isEmpty():
         return pairs
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
@@ -143,6 +148,70 @@ def compared(pairs: DataFrame, texts: DataFrame, found: DataFrame, at_least: flo
     return stored(similar(pairs, stored(needed, "near-texts"), at_least), "near-links")
 
 
+def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (id, component) after joining those that ``links`` (src, dst) connect."""
+    ends = links.join(classes.toDF("src", "one"), "src").join(classes.toDF("dst", "two"), "dst")
+    ends = stored(ends.select(F.col("one").alias("src"), F.col("two").alias("dst")).distinct(), "near-joined")
+    joined = connected_components(ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), ends)
+    whole = classes.join(stored(joined.toDF("component", "whole"), "near-whole"), "component", "left")
+    return stored(whole.select("id", F.coalesce("whole", "component").alias("component")), "near-classes")
+
+
+def tiles(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+    """(asking, answering): texts of a band that still have to be compared, as lists of (id, component, outside, sketch).
+
+    Those outside the class of the band's hub ask all others but the hub, which
+    has met the whole band.  A large band is cut into tiles of about ``TILE``
+    texts a side, which together hold all its pairs.
+    """
+    placed = members.join(classes, "id").join(classes.toDF("hub", "head"), "hub")
+    placed = placed.where("id <> hub").select("band", "id", "component", (F.col("component") != F.col("head")).alias("outside"))
+    placed = stored(placed, "near-placed")
+    sizes = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.count_if("outside").alias("m")).where("n > 1 and m > 0")
+    rows, columns = (F.ceil(F.col(c) / TILE).cast("int").alias(name) for c, name in (("m", "rows"), ("n", "columns")))
+    placed = placed.join(stored(sizes.select("band", rows, columns), "near-sizes"), "band").join(found.select("id", "sketch"), "id")
+    text = F.struct("id", "component", "outside", "sketch")
+
+    def dealt(texts: DataFrame, own: str, other: str) -> DataFrame:
+        """Each text in one row or column of tiles, with every tile of it."""
+        place = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[:-1])
+        return texts.select("band", place, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]), text.alias("text"))
+
+    asking = dealt(placed.where("outside"), "rows", "columns").withColumn("asks", F.lit(True))
+    both = asking.unionByName(dealt(placed, "columns", "rows").withColumn("asks", F.lit(False)))
+    sides = (F.collect_list(F.when(side, F.col("text"))).alias(name) for side, name in ((F.col("asks"), "asking"), (~F.col("asks"), "answering")))
+    return stored(both.groupBy("band", "row", "column").agg(*sides).select("asking", "answering"), "near-tiles")
+
+
+def rivals(tiled: DataFrame, start: int, stop: int, at_least: float) -> DataFrame:
+    """The (src, dst) of other classes whose registers allow the similarity: for each asking text those from place ``start`` to ``stop``, most similar first."""
+    least = least_agreement(at_least)
+
+    def side(texts: pa.StructArray) -> tuple[np.ndarray, ...]:
+        ids, component, outside = (texts.field(c).to_numpy(zero_copy_only=False) for c in ("id", "component", "outside"))
+        return ids, component, outside, np.frombuffer(b"".join(texts.field("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for asking, answering in zip(batch.column("asking"), batch.column("answering")):
+                if not len(asking) or not len(answering):
+                    continue
+                ids, component, outside, sketch = side(answering.values)
+                for one, own, _, registers_of_one in zip(*side(asking.values)):
+                    # Two asking texts meet once.
+                    others = np.flatnonzero((component != own) & (~outside | (ids < one)))
+                    alike = (sketch[others] == registers_of_one).mean(axis=1)
+                    others, alike = others[alike >= least], alike[alike >= least]
+                    chosen = ids[others[np.lexsort((ids[others], -alike))[start:stop]]]
+                    src.append(np.full(len(chosen), one))
+                    dst.append(chosen)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], names=["src", "dst"])
+
+    pairs = tiled.mapInArrow(run, "src bigint, dst bigint")
+    return pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
 def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     """(key, component) of every distinct text that has words."""
     texts = docs.where(worded()).select(text_key(F.col("text")).alias("key"), "text")
@@ -156,32 +225,21 @@ def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
 
     hubs = stored(members.groupBy("band").agg(F.max(F.struct("central", "id")).getField("id").alias("hub")), "near-hubs")
     members = stored(members.join(hubs, "band").select("band", "id", "hub"), "near-compared")
-    links = compared(members.where("id <> hub").select(F.col("id").alias("src"), F.col("hub").alias("dst")), texts, found, at_least)
+    pairs = members.where("id <> hub").select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
+    links = compared(likely(pairs, found.select("id", "sketch"), at_least), texts, found, at_least)
     classes = stored(connected_components(nodes.select(F.col("id").alias("node")), links).toDF("id", "component"), "near-classes")
 
-    # Texts outside the class of their band's hub.
-    heads = classes.toDF("hub", "head")
-    rest = members.join(classes, "id").join(heads, "hub").where("component <> head").select("band", "id", "component")
-    rest, late, turn = stored(rest, "near-rest"), [], 0
-    while not rest.isEmpty():
-        turn += 1
-        place = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUBS))
-        chosen = F.array_compact(F.array(*(F.min(F.when(place == k, F.struct("id", "component"))) for k in range(HUBS))))
-        hubs = stored(rest.groupBy("band").agg(chosen.alias("hubs"), F.count(F.lit(1)).alias("n")).where("n > 1"), "near-hubs")
-        rest = rest.join(hubs, "band")
-        pairs = rest.select("id", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
-        more = compared(pairs.select(F.greatest("id", "hub.id").alias("src"), F.least("id", "hub.id").alias("dst")), texts, found, at_least)
-        if more.isEmpty():
+    # Pairs of different classes that no hub has settled, the most similar first: they join classes, which settles others.
+    tiled, start, stop = tiles(members, classes, found), 0, NEAREST
+    while True:
+        pairs = stored(rivals(tiled, start, stop, at_least), "near-rivals")
+        if pairs.isEmpty():
             break
-        late.append(more)
-        # A hub has met its whole band.
-        rest = stored(rest.where(~F.exists("hubs", lambda h: h["id"] == F.col("id"))).select("band", "id", "component"), "near-rest")
-    if late:
-        ends = reduce(DataFrame.union, late).join(classes.toDF("src", "one"), "src").join(classes.toDF("dst", "two"), "dst")
-        ends = stored(ends.select(F.col("one").alias("src"), F.col("two").alias("dst")).distinct(), "near-joined")
-        joined = connected_components(ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), ends)
-        classes = classes.join(stored(joined.toDF("component", "whole"), "near-whole"), "component", "left")
-        classes = stored(classes.select("id", F.coalesce("whole", "component").alias("component")), "near-classes")
+        apart = pairs.join(classes.toDF("src", "one"), "src").join(classes.toDF("dst", "two"), "dst").where("one <> two")
+        links = compared(apart.select("src", "dst"), texts, found, at_least)
+        if not links.isEmpty():
+            classes = merged(classes, links)
+        start, stop = stop, 8 * stop
     return found.select("key", "id").join(classes, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
 
 
