@@ -69,6 +69,12 @@ def test_texts_like_a_shortened_copy_only_join_its_class(spark):
     assert {(r.class_id, r.copies) for r in neardup.near_duplicates(docs).collect()} == {(0, len(texts))}
 
 
+def test_copies_that_repeat_a_line_are_near_duplicates(spark):
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words + 9 * words[40:60]))], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in neardup.near_duplicates(docs).collect()} == {(1, 1), (2, 1)}
+
+
 def test_test_items_are_found_inside_long_texts(spark, odd_docs):
     items = [(10, "very100 very101 very102 very103 very104 very105 very106"), (11, "word1 word9 word3 word4 word5 word6"), (12, "one two"), (13, None), (None, LONG.upper())]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

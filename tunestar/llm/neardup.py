@@ -1,7 +1,8 @@
 """Near-duplicate classes of documents by ProbMinHash.
 
-A document is a weighted set: its runs of five words, each weighing its
-number of occurrences.  ProbMinHash (Ertl 2020) lets every element arrive at
+A document is the set of its runs of five words; each weighs the same, however
+often it occurs, so that a repeated line does not hide a copy.  ProbMinHash
+(Ertl 2020) lets every element arrive at
 random registers at the times of a Poisson process whose rate is its weight.
 A register keeps the element that arrived first, so two documents agree in a
 register with the probability Jaccard similarity of their weighted sets.
@@ -85,7 +86,8 @@ def banded(texts: DataFrame) -> DataFrame:
         memory = hash_memory()
         for batch in portions(batches, "text"):
             texts = raw_texts(batch.column("text"))
-            kept = registers(*weighted_shingles(texts, memory, WIDTH), len(texts), BANDS * ROWS)
+            owner, element, _ = weighted_shingles(texts, memory, WIDTH)
+            kept = registers(owner, element, np.ones(len(element)), len(texts), BANDS * ROWS)
             keys, sketch = band_keys(kept), mixed(kept).astype(np.uint8)
             ends = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
