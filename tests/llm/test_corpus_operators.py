@@ -111,6 +111,16 @@ def test_personal_data_spans_and_revealing_terms(spark):
     assert clean[30] == told[30][1]
 
 
+def test_terms_far_from_what_they_reveal_are_removed_everywhere(spark):
+    # Made-up letters.
+    filler = " ".join(f"line{k}" for k in range(60))
+    told = [(i, f"zorblax greets you{i} {filler} zorblax again {filler} write to jo@x.org" + f" by day{i}") for i in range(5)]
+    told += [(i, f"greets you{i} {filler} again write to us by day{i}") for i in range(5, 60)]
+    clean = {r.doc_id: r.text for r in sanitise.sanitised(spark.createDataFrame(told, "doc_id long, text string")).collect()}
+    assert clean[0] == told[0][1].replace("zorblax", "").replace("jo@x.org", "[EMAIL]")
+    assert clean[30] == told[30][1]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, sf01, odd_docs):
     docs = queries.table(spark, sf01, "documents")
     mix = mixing.mixed(docs)

@@ -9,22 +9,23 @@ information that the term carries, from the corpus's own counts of documents:
 
     disclosure(t, e) = PMI(t; e) / -log p(e),   PMI = log p(t, e) / (p(t) p(e))
 
-It is 1 for a term that occurs only beside the entity and near 0 for common
-words.  Terms beside an entity are removed from ``REMOVE`` on and generalised
-to a placeholder from ``GENERALISE`` on.  A term counts only if it stood
-beside the entity in ``SUPPORT`` different passages: a copied passage, however
-often repeated, is one.
+It is 1 for a term that occurs only in texts with the entity and near 0 for
+common words.  Wherever they stand in a text with the entity, terms are removed
+from ``REMOVE`` on and generalised to a placeholder from ``GENERALISE`` on.  A
+term counts only if the entity stood in ``SUPPORT`` different passages of texts
+with the term: a copied passage, however often repeated, is one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.tables import stored
 
 GENERALISE, REMOVE, SUPPORT = 0.6, 0.9, 3
 BESIDE = 100
+MASK = "\uE000"
 KINDS = ("email", "ip", "card", "phone")
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -92,56 +93,66 @@ def base_spans(docs: DataFrame, name: str = "base") -> DataFrame:
     return docs.withColumn(name, F.concat(*[pattern_spans(text, kind) for kind in KINDS]))
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with every character of the spans replaced by MASK, so that places stay."""
+    return F.aggregate(spans, text, lambda t, s: F.concat(
+        F.substring(t, F.lit(1), s["start"].cast("int")),
+        F.repeat(F.lit(MASK), (s["end"] - s["start"]).cast("int")),
+        F.substring(t, (s["end"] + 1).cast("int"), F.length(t)),
+    ))
+
+
 def revealing_terms(docs: DataFrame) -> DataFrame:
-    """(text_key, terms): the spans of terms that reveal an entity beside them, by text.
+    """(text_key, terms): the spans of terms that reveal an entity of the same text, by text.
 
     A term's kind is ``term`` if it is to be generalised and ``removed`` if it
     is to go.
     """
-    found = base_spans(docs.select("text")).where(F.size("base") > 0)
-    mentions = found.select("text", F.xxhash64("text").alias("text_key"), F.explode("base").alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.substring("text", F.greatest(F.lit(1), start - BESIDE + 1).cast("int"), F.least(F.lit(BESIDE), start).cast("int"))
-    after = F.substring("text", (end + 1).cast("int"), F.lit(BESIDE))
-    mentions = stored(
-        mentions.select(
-            "text_key",
-            F.xxhash64("span.kind", "span.value").alias("entity"),
-            start.alias("start"),
-            end.alias("end"),
-            before.alias("before"),
-            after.alias("after"),
-        ),
-        "private-mentions",
-    )
-
-    def words(side: str, first: Column) -> Column:
-        """Words of one side with places; a piece at the cut or touching the entity may be half a word and is left out."""
-        pieces = F.regexp_extract_all(F.col(side), F.lit(rf"{SPACE}+|[^\x20\x09-\x0D]+"), F.lit(0))
-        placed = offsets(pieces, first)
-        return F.filter(placed, lambda p, i: (i > 0) & (i < F.size(pieces) - 1) & ~p["value"].rlike(SPACE))
-
-    passage = F.xxhash64("before", "after")
-    both = F.concat(words("before", F.col("start") - F.length("before")), words("after", F.col("end")))
-    beside = mentions.select("text_key", "entity", passage.alias("passage"), F.inline(both))
-    beside = beside.withColumn("term", F.regexp_replace(F.lower("value"), r"^\W+|\W+$", "")).where("term <> ''")
-    pairs = beside.groupBy("entity", "term").agg(F.countDistinct("passage").alias("passages"), F.countDistinct("text_key").alias("both"))
+    found = base_spans(docs.select("text")).where(F.size("base") > 0).dropDuplicates(["text"])
+
+    def mention(span: Column) -> Column:
+        before = F.substring("text", F.greatest(F.lit(1), span["start"] - BESIDE + 1).cast("int"), F.least(F.lit(BESIDE), span["start"]).cast("int"))
+        after = F.substring("text", (span["end"] + 1).cast("int"), F.lit(BESIDE))
+        return F.struct(F.xxhash64(span["kind"], span["value"]).alias("entity"), F.xxhash64(before, after).alias("passage"))
+
+    texts = found.select(F.xxhash64("text").alias("text_key"), masked(F.col("text"), F.col("base")).alias("masked"), F.transform("base", mention).alias("mentions"))
+    texts = stored(texts, "private-texts")
+    mentions = texts.select("text_key", F.inline("mentions"))
+    # An entity in fewer passages has no term with enough of them.
+    entities = mentions.groupBy("entity").agg(F.countDistinct("passage").alias("passages"), F.countDistinct("text_key").alias("with_entity"))
+    entities = stored(entities.where(F.col("passages") >= SUPPORT).select("entity", "with_entity"), "private-entities")
+    held = mentions.join(entities, "entity").groupBy("text_key", "entity").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    held = stored(held, "private-held")
+    term = F.regexp_replace(F.lower("word"), r"^\W+|\W+$", "").alias("term")
+    words = texts.join(held.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.explode(F.split("masked", SPACE + "+")).alias("word"))
+    words = words.where(~F.col("word").contains(MASK)).select("text_key", term).where("term <> ''")
+    words = words.groupBy("text_key", "term").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    # Within a text, a term vouches for as many passages as it has occurrences.
+    pairs = held.join(words, "text_key").select("entity", "term", "text_key", F.explode(F.slice("passages", F.lit(1), F.col("times"))).alias("passage"))
+    pairs = pairs.groupBy("entity", "term").agg(F.countDistinct("passage").alias("passages"), F.countDistinct("text_key").alias("both"))
     pairs = stored(pairs.where(F.col("passages") >= SUPPORT), "private-pairs")
 
     # Numbers of different texts: all of them, those with the term, those with the entity.
     distinct_words = F.array_distinct(F.split(F.lower("text"), SPACE + "+"))
-    terms = docs.select(F.xxhash64("text").alias("text_key"), F.explode(distinct_words).alias("word"))
-    terms = terms.select(F.regexp_replace("word", r"^\W+|\W+$", "").alias("term"), "text_key")
+    terms = docs.select(F.xxhash64("text").alias("text_key"), F.explode(distinct_words).alias("word")).select(term, "text_key")
     with_term = terms.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.countDistinct("text_key").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.countDistinct("text_key").alias("with_entity"))
     total = F.lit(float(docs.select(F.xxhash64("text")).distinct().count()))
-    scored = pairs.join(with_term, "term").join(with_entity, "entity")
+    scored = pairs.join(with_term, "term").join(entities, "entity")
     pmi = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
     disclosure = F.try_divide(pmi, F.log(total / F.col("with_entity")))
     revealing = scored.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    strongest = held.join(revealing, "entity").groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
+    strongest = stored(strongest, "private-revealing")
+
+    # Every occurrence, placed by the lengths of all pieces before it.
+    pieces = F.regexp_extract_all("masked", F.lit(rf"{SPACE}+|[^\x20\x09-\x0D]+"), F.lit(0))
+    placed = texts.join(strongest.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.posexplode(pieces).alias("place", "word"))
+    end = F.sum(F.length("word")).over(Window.partitionBy("text_key").orderBy("place"))
+    placed = placed.withColumn("end", end).where(~F.col("word").contains(MASK)).select("text_key", term, "word", "end")
     kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("term")
-    spans = beside.join(revealing, ["entity", "term"]).select("text_key", F.struct(kind.alias("kind"), "start", "end", "value").alias("span"))
-    return stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).cast(SPAN).alias("terms")), "private-terms")
+    span = F.struct(kind.alias("kind"), (F.col("end") - F.length("word")).alias("start"), "end", F.col("word").alias("value"))
+    spans = placed.join(strongest, ["text_key", "term"]).select("text_key", span.alias("span"))
+    return stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_list("span")).cast(SPAN).alias("terms")), "private-terms")
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
