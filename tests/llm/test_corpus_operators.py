@@ -149,6 +149,9 @@ def test_main_text_leaves_out_everything_around_it():
     <p>Long text, <i>with</i> emphasis &amp; so on.<p>Second<br>line<section class="comments"><p>Nice one!</section></main><aside>Side</aside>"""
     assert extraction.main_text(page, {}) == "Title Long text, with emphasis & so on. Second line"
     assert extraction.main_text("", {}) == ""
+    framed = '<body class="has-sidebar"><div class="nav-open"><article><p>Whole text</article><div class="ad">Buy</div></div>'
+    assert extraction.main_text(framed, {}) == "Whole text"
+    assert extraction.main_text('<div class="nav-open"><p>Long text', {"tag p": 6.0}) == "Long text"
     # A weak block between strong ones follows them; a minimum cut by hand.
     assert extraction.cut([5.0, -1.0, 5.0, -9.0], [1, 1, 1, 2]) == [True, True, True, False]
 

@@ -9,7 +9,10 @@ page, so a short line amid an article stays and a long one amid a menu goes.
 
 The classifier learns from all pages.  Blocks whose nearest telling ancestor
 says what they are (``article``, ``nav``, a class such as ``sidebar``) are its
-examples; it judges by tags, class words, length and share of link text.
+examples; it judges by tags, class words, length and share of link text.  A tag
+is certain.  A class word is evidence that the classifier and the cut can
+outweigh, and says nothing on the page's own frame: ``html``, ``body`` and what
+holds all of its ``article`` and ``main`` elements.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>"']|["'])*?)>)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BESIDE, SIBLINGS = 1.0, 2.0
-CERTAIN = 12.0
+CERTAIN, WORDED = 12.0, 4.0
 FEATURES = 50_000
 
 
@@ -60,13 +63,16 @@ class Block:
     text: str
     parent: int
     seed: int  # 1 content, -1 other, 0 not told
+    weight: float  # how strongly the seed holds
     features: tuple[str, ...]
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text, in order.  Unclosed and stray tags are tolerated."""
-    found: list[Block] = []
-    open_tags = [("", 0, 0, ())]  # tag, element number, seed, class words
+    found: list[tuple[str, int, tuple[str, ...]]] = []  # text, parent, features
+    open_tags = [("", 0, ())]  # tag, element number, class words
+    elements = [("", 0, False)]  # tag, parent, whether a class word marks it
+    holds = [0]  # number of content elements in each element
     parts: list[str] = []
     linked = silent = number = at = 0
 
@@ -74,9 +80,9 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            tag, parent, seed, words = next(x for x in reversed(open_tags) if x[0] not in INLINE_TAGS)
+            tag, parent, words = next(x for x in reversed(open_tags) if x[0] not in INLINE_TAGS)
             shape = (f"length {min(9, len(text).bit_length())}", f"links {min(4, 4 * linked // len(text))}", f"tag {tag}")
-            found.append(Block(text, parent, seed, shape + words))
+            found.append((text, parent, shape + words))
         parts.clear()
         linked = 0
 
@@ -107,14 +113,28 @@ def blocks(page: str) -> list[Block]:
             if tag == "body":
                 silent = 0
             words = tuple(w for m in NAMED.finditer(mark[3]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower()))
-            inside = open_tags[-1][2]
-            told = -1 if OTHER_WORDS.intersection(words) or (tag in OTHER_TAGS and not (tag == "header" and inside > 0)) else tag in CONTENT_TAGS
             number += 1
             silent += tag in SILENT_TAGS
-            # What is told to be a comment or advert stays so, whatever it holds.
-            open_tags.append((tag, number, -1 if inside < 0 else int(told) or inside, words or open_tags[-1][3]))
+            if tag in CONTENT_TAGS:
+                for _, holder, _ in open_tags:
+                    holds[holder] += 1
+            elements.append((tag, open_tags[-1][1], bool(OTHER_WORDS.intersection(words))))
+            holds.append(0)
+            open_tags.append((tag, number, words or open_tags[-1][2]))
     finish()
-    return found
+    told = [(0, 0.0)]
+    for (tag, parent, worded), held in zip(elements[1:], holds[1:]):
+        seed, weight = told[parent]
+        frame = tag in ("html", "body") or 0 < held == holds[0]
+        if tag in OTHER_TAGS and not (tag == "header" and seed > 0):
+            seed, weight = -1, CERTAIN
+        elif seed >= 0 and worded and not frame:
+            seed, weight = -1, WORDED
+        elif seed >= 0 and tag in CONTENT_TAGS:
+            seed, weight = 1, CERTAIN
+        # What is told to be a comment or advert stays so, whatever it holds.
+        told.append((seed, weight))
+    return [Block(text, parent, *told[parent], features) for text, parent, features in found]
 
 
 def cut(odds: list[float], parents: list[int]) -> list[bool]:
@@ -189,7 +209,7 @@ def fit(pages: DataFrame) -> dict[str, float]:
 def main_text(page: str, odds: dict[str, float]) -> str:
     """The page's content blocks, joined by one space."""
     found = blocks(page)
-    lean = [CERTAIN * b.seed + max(-CERTAIN / 2, min(CERTAIN / 2, sum(odds.get(f, 0.0) for f in b.features))) for b in found]
+    lean = [b.weight * b.seed + max(-CERTAIN / 2, min(CERTAIN / 2, sum(odds.get(f, 0.0) for f in b.features))) for b in found]
     return " ".join(b.text for b, keep in zip(found, cut(lean, [b.parent for b in found])) if keep)
 
 
