@@ -161,6 +161,14 @@ def test_urls_are_judged_by_the_longest_rule_and_hosts_are_split():
     assert urls.segmented("cheappills", costs) == ["cheap", "pills"]
 
 
+def test_every_word_within_a_url_is_known(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    pages = spark.createDataFrame([("http://my" + long + ".org/", f"<p>my {long} my other")], "url string, html string")
+    costs = urls.word_costs(pages, urls.host_and_path(pages))
+    assert costs == {"my": math.log(4 / 2), long: math.log(4)}
+    assert urls.segmented("my" + long, costs) == ["my", long]
+
+
 def test_neighbours_reach_the_recall(spark):
     random = np.random.default_rng(2)
     vectors = random.standard_normal((1500, 24)).astype(np.float32)

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.llm.tables import stored
 from tunestar.llm.text import Remembered
 
-WORDS = 200_000
 PLACES = 1 << 18
 LONGEST = 24
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,22 +49,28 @@ def rule_columns(rules: list[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def word_costs(texts: DataFrame, words: int = WORDS) -> dict[str, float]:
-    """-log of the frequency of the ``words`` most frequent words of column ``html``, markup left out."""
+def word_costs(texts: DataFrame, urls: DataFrame) -> dict[str, float]:
+    """-log of the frequency in column ``html``, markup left out, of every word that occurs within a host or path of ``urls``."""
     plain = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b[^>]*>.*?</\1>", " "), "<[^>]*>", " ")
-    each = texts.select(F.explode(F.split(F.lower(plain), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(1, LONGEST))
-    top = each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
-    total = sum(r["count"] for r in top) or 1
-    return {r["word"]: math.log(total / r["count"]) for r in top}
+    each = texts.select(F.explode(F.split(F.lower(plain), r"[^\p{L}]+")).alias("word")).where("word <> ''")
+    counts = stored(each.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "url-words")
+    sums = counts.agg(F.sum("n").alias("total"), F.max(F.length("word")).alias("longest")).first()
+    letters = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit(r"\p{L}+"), F.lit(0))
+    runs = urls.select(F.explode(letters).alias("run")).distinct()
+    starts = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("start"))
+    lengths = F.sequence(F.lit(1), F.least(F.length("run") - F.col("start") + 1, F.lit(sums["longest"] or 1)))
+    pieces = starts.select("run", "start", F.explode(lengths).alias("length")).select(F.substring("run", F.col("start"), F.col("length")).alias("word"))
+    return {r["word"]: math.log(sums["total"] / r["n"]) for r in counts.join(pieces.distinct(), "word", "left_semi").collect()}
 
 
 def segmented(text: str, costs: dict[str, float]) -> list[str]:
     """The most probable split of ``text`` into words.  An unknown word costs more with every letter."""
     unknown = math.log(10) + max(costs.values(), default=10.0)
+    longest = max(LONGEST, max(map(len, costs), default=0))
     best = [(0.0, 0)]
     for end in range(1, len(text) + 1):
         best.append(min(
-            (best[start][0] + costs.get(text[start:end], unknown + 2.3 * (end - start)), start) for start in range(max(0, end - LONGEST), end)
+            (best[start][0] + costs.get(text[start:end], unknown + 2.3 * (end - start)), start) for start in range(max(0, end - longest), end)
         ))
     words, end = [], len(text)
     while end:
@@ -91,9 +97,9 @@ class UrlModel:
     odds: np.ndarray
 
 
-def fit(judged: DataFrame, pages: DataFrame) -> UrlModel:
+def fit(urls: DataFrame, pages: DataFrame) -> UrlModel:
     """Count the words of the URLs with a verdict (host, path, verdict), all of them."""
-    costs = word_costs(pages)
+    costs, judged = word_costs(pages, urls), urls.where("verdict is not null")
     shared = judged.sparkSession.sparkContext.broadcast(costs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +135,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     urls = host_and_path(pages.drop(*added, "html"))
     rule, ruled = rule_columns(rules)
     urls = urls.withColumns({"rule": rule, "verdict": ruled})
-    shared = pages.sparkSession.sparkContext.broadcast(fit(urls.where("verdict is not null"), pages.select("html")))
+    shared = pages.sparkSession.sparkContext.broadcast(fit(urls, pages.select("html")))
 
     @F.pandas_udf("double")
     def block_odds(hosts: pd.Series, paths: pd.Series) -> pd.Series:
