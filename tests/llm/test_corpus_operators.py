@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tunestar.llm import decontaminate, extraction, mixing, neardup, neighbours, quality, queries, sanitise, urls, warc
+from tunestar.llm import decontaminate, extraction, lm, mixing, neardup, neighbours, quality, queries, sanitise, urls, warc
 from tunestar.session import new_workspace
 
 DOCS = "doc_id bigint, text string, source string, note string"
@@ -191,6 +191,18 @@ def test_language_model_base_scores_and_bounds(spark, sf001):
     assert all(r.score < 0 and r.base_score < 0 and 0 < r.n_known <= r.n_tokens for r in rows)
 
 
+def test_language_model_learns_from_every_text(spark):
+    texts = [f"one{k} two three four five six seven eight" for k in range(8)]
+
+    def first_score(texts):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        return lm.scored(rows).where("doc_id = 0").first().score
+
+    # The same words in another order: only the attention model can tell.
+    turned = [" ".join(reversed(t.split())) if k else t for k, t in enumerate(texts)]
+    assert abs(first_score(texts) - first_score(turned)) > 1e-3
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     docs = queries.table(spark, sf001, "documents")
     assert corpus_pipeline.run(spark, sf001).columns == [*docs.columns, "shard"]

@@ -18,10 +18,9 @@ still add up to one.
 
 Training: word counts are summed over the corpus and every distinct word is
 encoded once, which gives the pair counts.  Token classes group what occurs in
-the same texts, seen through random projections of every ``EVERY``-th text
-(``company``).  Then each partition trains the
-attention weights on every ``EVERY``-th of its texts from the same start, and
-the results are averaged.
+the same texts, seen through random projections of all texts (``company``).
+Then each partition trains the attention weights on all of its texts, a
+bounded batch at a time, from the same start, and the results are averaged.
 
 Scoring: texts are cut into blocks of ``BLOCK`` tokens.  A block's window also
 holds the block before it, so windows overlap but score each token once.
@@ -52,7 +51,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT = 4096
 CLASSES, SIZE, BLOCK = 32, 16, 16
-EVERY, STEPS, BATCH, SLICE = 32, 100, 256, 8192
+STEPS, BATCH, SLICE = 100, 256, 8192
 FREQUENT, DISCOUNT = 300_000, 0.75
 
 
@@ -180,17 +179,17 @@ def counted(last: np.ndarray, after: np.ndarray, n: np.ndarray, kept: np.ndarray
     return Counts(kept, of, np.log(np.maximum(by_class, 1e-13)).astype(np.float32), in_class, vectors)
 
 
-def company(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def company(ids: np.ndarray, lengths: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For each id, the sum of the directions of the texts it is in.
 
     A text's direction is the mean random vector of its ids, less what a text
-    of all ids would have.
+    of all ids would have; ``totals`` has the count of each id in all texts.
     """
     size = KEPT + 3
     random = np.random.default_rng(3).standard_normal((size, SIZE))
     text = np.repeat(np.arange(len(lengths)), lengths)
     direction = np.stack([np.bincount(text, random[ids, k], minlength=len(lengths)) for k in range(SIZE)], axis=1) / np.maximum(lengths, 1)[:, None]
-    direction -= random[ids].mean(axis=0)
+    direction -= totals @ random / totals.sum()
     direction /= np.linalg.norm(direction, axis=1, keepdims=True) + 1e-9
     return np.stack([np.bincount(ids, direction[text, k], minlength=size) for k in range(SIZE)], axis=1)
 
@@ -273,14 +272,18 @@ def gradients(w: dict[str, np.ndarray], counts: Counts, own: np.ndarray, before:
     return out
 
 
-def train(w: dict[str, np.ndarray], counts: Counts, ids: np.ndarray, lengths: np.ndarray, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Adam over the texts' blocks in random order; few blocks are used again until ``STEPS`` steps are done."""
-    own, before, target, _ = windows(ids, lengths)
+def train(w: dict[str, np.ndarray], counts: Counts, parts: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.01) -> tuple[dict[str, np.ndarray], int]:
+    """Adam over the blocks of all parts (ids, lengths), each part's in random order; also returns the number of ids.
+
+    Few blocks are used again until ``STEPS`` steps are done.
+    """
     random = np.random.default_rng(9)
     w = {name: x.copy() for name, x in w.items()}
     mean, square = ({name: np.zeros_like(x) for name, x in w.items()} for _ in range(2))
-    step = 0
-    while step < STEPS:
+    step = seen = 0
+
+    def learn(own: np.ndarray, before: np.ndarray, target: np.ndarray) -> None:
+        nonlocal step
         order = random.permutation(len(own))
         for at in range(0, len(order), BATCH):
             step, chosen = step + 1, order[at : at + BATCH]
@@ -288,7 +291,18 @@ def train(w: dict[str, np.ndarray], counts: Counts, ids: np.ndarray, lengths: np
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    return w
+
+    early = []
+    for ids, lengths in parts:
+        blocks = windows(ids, lengths)[:3]
+        seen += len(ids)
+        if step < STEPS:
+            early.append(blocks)
+        learn(*blocks)
+    while 0 < step < STEPS:
+        for blocks in early:
+            learn(*blocks)
+    return w, seen
 
 
 def log10_scores(w: dict[str, np.ndarray], counts: Counts, ids: np.ndarray, lengths: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -389,25 +403,26 @@ def scored(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     kept = np.array([r["after"] for r in top.collect()], np.int64)
     encoder = Encoder(ranks, kept)
 
-    def some_texts(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
-        seen, ids, lengths = 0, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    small = np.append(encoder.kept, KEPT + 2)  # the model's id of each vocabulary id and of the end mark
+    grouped = pairs.toArrow()
+    inner = grouped.filter(pc.less(grouped.column("after"), end))
+    totals = np.bincount(small[inner.column("after").to_numpy()], inner.column("n").to_numpy(), minlength=KEPT + 3)
+    totals[KEPT + 2] = ends
+
+    def encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in portions(batches, "text"):
-            chosen = split_words(batch.column("text").take(pa.array(range(-seen % EVERY, batch.num_rows, EVERY), pa.int64())))
-            seen += batch.num_rows
-            found, length, _ = encoder.encode(chosen)
-            ids.append(found)
-            lengths.append(length)
-        return np.concatenate(ids), np.concatenate(lengths)
+            if batch.num_rows:
+                yield encoder.encode(split_words(batch.column("text")))[:2]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, lengths = some_texts(batches, Encoder(ranks, kept))
-        if len(ids):
-            yield slices(company(ids, lengths).ravel())
+        near = np.zeros((KEPT + 3, SIZE))
+        for ids, lengths in encoded(batches, Encoder(ranks, kept)):
+            near += company(ids, lengths, totals)
+        if near.any():
+            yield slices(near.ravel())
 
     near = summed(training.mapInArrow(meet, "slice bigint, value array<double>"))
     near = near.reshape(-1, SIZE) if len(near) else np.zeros((KEPT + 3, SIZE))
-    small = np.append(encoder.kept, KEPT + 2)  # the model's id of each vocabulary id and of the end mark
-    grouped = pairs.toArrow()
     counts = counted(
         small[grouped.column("last").to_numpy()], small[grouped.column("after").to_numpy()], grouped.column("n").to_numpy(), kept, encoder.starts[kept], end, near
     )
@@ -419,10 +434,9 @@ def scored(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def train_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, counts, w = start.value
-        ids, lengths = some_texts(batches, Encoder(ranks, counts.kept))
-        if len(ids):
-            w = train(w, counts, ids, lengths)
-            yield slices(np.concatenate([*(x.ravel() * len(ids) for x in w.values()), [len(ids)]]))
+        w, seen = train(w, counts, encoded(batches, Encoder(ranks, counts.kept)))
+        if seen:
+            yield slices(np.concatenate([*(x.ravel().astype(np.float64) * seen for x in w.values()), [seen]]))
 
     trained, w = summed(training.mapInArrow(train_part, "slice bigint, value array<double>")), start.value[2]
     if len(trained):
