@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, extraction, lm, mixing, neardup, neighbours, quality, sanitise, urls, warc
+from tunestar.llm import decontaminate, extraction, lexical, lm, manifest, mixing, neardup, neighbours, quality, sanitise, urls, warc
+from tunestar.llm import fingerprints as edit_prints
 from tunestar.session import new_workspace
 
 
@@ -91,3 +92,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by the attention model and by word frequencies."""
     return lm.scored(table(spark, folder, "documents"))
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest, and what the proof says of copies whose capitals were lost in every third text."""
+    lost = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(lost, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    return manifest.manifest(table(spark, folder, "documents"), text)
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, its likeness to an edited copy and the next document, and the document it copies."""
+    found = edit_prints.fingerprints(table(spark, folder, "documents"))
+    return found.join(edit_prints.copies(found), "doc_id", "left")
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by its words."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
