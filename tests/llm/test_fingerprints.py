@@ -23,19 +23,23 @@ def test_likeness_falls_with_the_edit_distance():
             for _ in range(edits):
                 place = int(random.integers(len(other)))
                 other[place : place + int(random.integers(2))] = drawn(random, int(random.integers(2)))
-            near.append(fp.likeness(walker.fingerprint("".join(text)), walker.fingerprint("".join(other))))
+            near.append(fp.likeness(*walker.fingerprints(["".join(text), "".join(other)])))
         means.append(np.mean(near))
     assert means[0] == 1 and means[1] > 0.85 and means[-1] < 0.3 and means == sorted(means, reverse=True)
 
 
 def test_samples_of_a_level_are_part_of_those_below():
-    for level in range(1, 8):
-        assert set(fp.steps_between(1000, 9000, level)) <= set(fp.steps_between(1000, 9000, level - 1))
-        parts = [*fp.steps_between(0, 777, level), *fp.steps_between(777, 5000, level)]
-        assert parts == list(fp.steps_between(0, 5000, level))
-    text = drawn(np.random.default_rng(1), 90_000)
-    walker = fp.Walker()
-    assert fp.likeness(walker.fingerprint(text), walker.fingerprint(text[:45_000])) > 0.4
+    for level in range(1, 12):
+        held = fp.samples(level - 1)
+        assert {s for s in fp.samples(level).tolist() if s <= held[-1]} <= set(held.tolist())
+
+
+def test_texts_walked_over_together_or_alone_have_equal_fingerprints():
+    random, walker = np.random.default_rng(1), fp.Walker()
+    texts = [drawn(random, int(n)) for n in [*random.integers(0, 3000, 60), 90_000, 150_000]]
+    assert walker.fingerprints(texts) == [walker.fingerprints([t])[0] for t in texts]
+    assert all(len(f) - 2 <= 3 * fp.SYMBOLS for f in walker.fingerprints(texts))
+    assert fp.likeness(*walker.fingerprints([texts[-1], texts[-1][:75_000]])) > 0.4
 
 
 def plain(docs):

@@ -17,6 +17,7 @@ share one are compared by their whole fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import accumulate
 
@@ -33,20 +34,21 @@ SYMBOLS = 256
 CONTEXT = 4  # characters that one sampled byte is drawn from
 PIECE = 1 << 16  # characters of one text walked over at once
 CLASSES, PERIOD = 64, 1 << 12  # the walk's draws, by character and step
+FEW = 24  # pieces that are not worth walking over together
 BANDS, PICKS = 16, 12
 ALIKE = 0.8
 
 RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
-def stays() -> list[int]:
+def stays() -> np.ndarray:
     """Steps until the walk goes on from a character, for each class of characters and step of the period."""
     draws = mixed(np.arange(CLASSES * PERIOD, dtype=np.uint64) * MIX) & np.uint64(1)
     go = draws.reshape(CLASSES, PERIOD).astype(bool)
     steps = np.tile(np.arange(2 * PERIOD), (CLASSES, 1))
     steps[~np.tile(go, 2)] = 2 * PERIOD
     following = np.minimum.accumulate(steps[:, ::-1], axis=1)[:, ::-1][:, :PERIOD]
-    return (following - np.arange(PERIOD) + 1).ravel().tolist()
+    return (following - np.arange(PERIOD) + 1).ravel()
 
 
 class Walker:
@@ -54,43 +56,86 @@ class Walker:
 
     def __init__(self):
         self.stays = stays()
-
-    def fingerprint(self, text: str) -> str:
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        level = max(0, (2 * len(codes) // SYMBOLS).bit_length())
-        step, found = 0, []
-        stay, last = self.stays, PERIOD - 1
+        self.listed = self.stays.tolist()
+
+    def fingerprints(self, texts: list[str]) -> list[str]:
+        """The texts' fingerprints; their first pieces are walked over together."""
+        codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
+        walked = self.together([c[:PIECE] for c in codes])
+        return [self.fingerprint(c, starts) for c, starts in zip(codes, walked)]
+
+    def together(self, pieces: list[np.ndarray]) -> list[np.ndarray]:
+        """For each piece, the step at which the walk comes to every character, and to its end.
+
+        Characters at the same place are walked over at once, for as long as
+        enough pieces last; then each piece on its own.
+        """
+        order = np.argsort([-len(p) for p in pieces], kind="stable")
+        sizes = np.array([len(pieces[k]) for k in order], np.int64)
+        first = np.cumsum(sizes + 1) - sizes - 1
+        rows = np.concatenate([np.append(draws(pieces[k]), 0) for k in order])
+        starts, at = np.zeros(len(rows), np.int64), np.zeros(len(sizes), np.int64)
+        shared = int(sizes[FEW]) if len(sizes) > FEW else 0
+        lasting = np.searchsorted(-sizes, -np.arange(shared), "left")  # pieces longer than each place
+        for place in range(shared):
+            active = lasting[place]
+            here = first[:active] + place
+            at[:active] += self.stays[rows[here] + (at[:active] & (PERIOD - 1))]
+            starts[here + 1] = at[:active]
+        found = [starts[:0]] * len(pieces)
+        for k, begin, size in zip(order, first, sizes):
+            if size > shared:
+                starts[begin + shared : begin + size + 1] = self.alone(rows[begin + shared : begin + size], int(starts[begin + shared]))
+            found[k] = starts[begin : begin + size + 1]
+        return found
+
+    def alone(self, rows: np.ndarray, step: int) -> list[int]:
+        stay, last = self.listed, PERIOD - 1
+        return list(accumulate(rows.tolist(), lambda j, row: j + stay[row + (j & last)], initial=step))
+
+    def fingerprint(self, codes: np.ndarray, starts: np.ndarray) -> str:
+        level = (2 * len(codes) // SYMBOLS).bit_length()
+        sampled, found = samples(level), [bytes([level])]
         for at in range(0, len(codes), PIECE):
-            piece = codes[at : at + PIECE]
-            rows = ((mixed(piece) % np.uint64(CLASSES)) * np.uint64(PERIOD)).tolist()
-            starts = np.array(list(accumulate(rows, lambda j, row: j + stay[row + (j & last)], initial=step)), np.int64)
-            sampled = steps_between(step, int(starts[-1]), level)
-            where = np.searchsorted(starts, sampled, "right") - 1
-            found.append(symbols(codes[at : at + PIECE + CONTEXT], where))
-            step = int(starts[-1])
-        return bytes([level]).hex() + b"".join(f.tobytes() for f in found).hex()
+            if at:
+                starts = np.array(self.alone(draws(codes[at : at + PIECE]), int(starts[-1])))
+            steps = sampled[np.searchsorted(sampled, starts[0]) : np.searchsorted(sampled, starts[-1])]
+            where = np.searchsorted(starts, steps, "right") - 1
+            found.append(symbols(codes[at : at + PIECE + CONTEXT], where).tobytes())
+        return b"".join(found).hex()
+
+
+def draws(codes: np.ndarray) -> np.ndarray:
+    """Where the draws of each character's class begin."""
+    return ((codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - CLASSES.bit_length() + 1)).astype(np.int64) * PERIOD
 
 
 def choice(cells: np.ndarray, level: int) -> np.ndarray:
-    """Which of its two cells of the level below every cell takes its step from."""
-    return mixed(cells.astype(np.uint64) * MIX + np.uint64(level)).astype(np.int64) & 1
+    """For cells of a level, the cells of the level below that they take their steps from."""
+    return 2 * cells + (mixed(cells.astype(np.uint64) * MIX + np.uint64(level)) & np.uint64(1)).astype(np.int64)
+
 
+@lru_cache
+def choices(level: int) -> np.ndarray:
+    return choice(np.arange(SYMBOLS), level)
 
-def steps_between(first: int, end: int, level: int) -> np.ndarray:
-    """The sampled steps in [first, end): one of every 2**level."""
-    steps = np.arange(first >> level, (end >> level) + 1)
+
+@lru_cache
+def samples(level: int) -> np.ndarray:
+    """The sampled steps of a level, one of every 2**level, for twice as many steps as its longest texts take."""
+    steps = np.arange(2 * SYMBOLS)
     for below in range(level, 0, -1):
-        steps = 2 * steps + choice(steps, below)
-    return steps[(steps >= first) & (steps < end)]
+        steps = choice(steps, below)
+    return steps
 
 
 def symbols(codes: np.ndarray, where: np.ndarray) -> np.ndarray:
     """A byte for the characters that start at each place."""
-    padded = np.append(codes, np.zeros(CONTEXT, np.uint64))
+    padded = np.append(codes, np.zeros(CONTEXT, np.uint32)).astype(np.uint64)
     value = np.zeros(len(where), np.uint64)
     for k in range(CONTEXT):
-        value = mixed(value * MIX + padded[where + k] + np.uint64(1))
-    return (value >> np.uint64(56)).astype(np.uint8)
+        value = value * MIX + padded[where + k] + np.uint64(1)
+    return (mixed(value) >> np.uint64(56)).astype(np.uint8)
 
 
 def thinned(fingerprint: str, level: int) -> np.ndarray:
@@ -99,10 +144,10 @@ def thinned(fingerprint: str, level: int) -> np.ndarray:
     Of a last pair that is cut off after its first cell, a choice of the second
     has no byte.
     """
-    own, found = bytes.fromhex(fingerprint[:2])[0], np.frombuffer(bytes.fromhex(fingerprint[2:]), np.uint8)
+    own, *found = bytes.fromhex(fingerprint)
+    found = np.array(found, np.uint8)
     for upper in range(own + 1, level + 1):
-        cells = np.arange((len(found) + 1) // 2)
-        cells = 2 * cells + choice(cells, upper)
+        cells = choices(upper)[: (len(found) + 1) // 2]
         found = found[cells[cells < len(found)]]
     return found
 
@@ -128,9 +173,9 @@ def edited(text: str, following: str) -> str:
 
 def compared(walker: Walker, ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
     """Result rows of all texts but the last, each followed by the next one."""
-    prints = [walker.fingerprint(t) for t in texts]
     changed = [edited(a, b) for a, b in zip(texts, texts[1:])]
-    changed_prints = [walker.fingerprint(t) for t in changed]
+    both = walker.fingerprints(texts + changed)
+    prints, changed_prints = both[: len(texts)], both[len(texts) :]
     columns = [
         pa.array(ids[:-1], pa.int64()),
         pa.array([len(t) for t in texts[:-1]], pa.int64()),
@@ -207,16 +252,23 @@ def bands(fingerprint: str) -> list[int]:
     A text nearly long enough for the next level also has keys at that one, to
     share them with copies that are a little longer.
     """
-    own, keys = bytes.fromhex(fingerprint[:2])[0], []
+    own, keys = int(fingerprint[:2], 16), []
     for level in (own, own + 1) if len(fingerprint) > 1.5 * SYMBOLS else (own,):
-        found = thinned(fingerprint, level)
-        for band in range(BANDS):
-            picks = (mixed(np.arange(PICKS, dtype=np.uint64) + np.uint64(band * PICKS + 1)) % np.uint64(SYMBOLS)).astype(np.int64)
-            picked = found[picks[picks < len(found)]]
-            keys.append(xxhash.xxh3_64_intdigest(bytes([level, band]) + picked.tobytes()) - (1 << 63))
+        found = np.full(2 * SYMBOLS, 256, np.uint16)  # 256: no such byte
+        held = thinned(fingerprint, level)
+        found[: len(held)] = held
+        picked = found[picks()].tobytes()
+        size = len(picked) // BANDS
+        keys += [xxhash.xxh3_64_intdigest(picked[b * size : (b + 1) * size], seed=level * BANDS + b) - (1 << 63) for b in range(BANDS)]
     return keys
 
 
+@lru_cache
+def picks() -> np.ndarray:
+    """The places of each band's bytes."""
+    return (mixed(np.arange(1, BANDS * PICKS + 1, dtype=np.uint64) * MIX) % np.uint64(SYMBOLS)).astype(np.int64).reshape(BANDS, PICKS)
+
+
 def copies(found: DataFrame, at_least: float = ALIKE) -> DataFrame:
     """(doc_id, copy_of): for texts like an earlier one, the lowest such id that leads one of their bands.
 
