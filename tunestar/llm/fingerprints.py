@@ -288,14 +288,11 @@ def copies(found: DataFrame, at_least: float = ALIKE) -> DataFrame:
             yield batch.select(["doc_id", "leader"]).filter(pa.array(near, pa.bool_()))
 
     rows = found.select("doc_id", "fingerprint").where("doc_id is not null")
-    # Equal fingerprints are one text: only their lowest id looks for bands.
-    classes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprint-classes")
-    keys = stored(classes.mapInArrow(keyed, "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("band")), "bands")
-    leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("doc_id").alias("n")).where("n > 1").drop("n")
+    keys = stored(rows.mapInArrow(keyed, "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("band")), "bands")
+    leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
+    # Written first, so that Spark knows by their size how to join the fingerprints to them.
     pairs = stored(keys.join(leaders, "band").where("leader < doc_id").select("doc_id", "leader").distinct(), "band-pairs")
-    pairs = pairs.join(classes.select("doc_id", F.col("fingerprint").alias("own")), "doc_id")
-    pairs = pairs.join(classes.select(F.col("doc_id").alias("leader"), F.col("fingerprint").alias("leading")), "leader")
-    near = pairs.mapInArrow(alike, "doc_id long, leader long").groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    whole = rows.join(classes.withColumnRenamed("doc_id", "first"), "fingerprint").join(near.withColumnRenamed("doc_id", "first"), "first", "left")
-    copy_of = F.coalesce("leader", F.when(F.col("first") < F.col("doc_id"), F.col("first")))
-    return whole.select("doc_id", copy_of.alias("copy_of")).where("copy_of is not null").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
+    pairs = pairs.join(rows.withColumnRenamed("fingerprint", "own"), "doc_id")
+    pairs = pairs.join(rows.select(F.col("doc_id").alias("leader"), F.col("fingerprint").alias("leading")), "leader")
+    near = pairs.mapInArrow(alike, "doc_id long, leader long")
+    return stored(near.groupBy("doc_id").agg(F.min("leader").alias("copy_of")), "copies")
