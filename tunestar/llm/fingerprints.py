@@ -195,7 +195,7 @@ def with_edge(found: pa.RecordBatch, role: str | None, text: str | None) -> pa.R
 def along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare sorted texts with their followers; the first and last text of the task are passed on as they are."""
     walker, last = Walker(), None
-    for batch in portions(batches, "text"):
+    for batch in portions(batches, "text", 1 << 20):
         ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").fill_null("").to_pylist()
         if last is None:
             yield with_edge(edge(ids[0]), "first", texts[0])
