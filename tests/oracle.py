@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("listen_events", "song_records", "landing_lines", "log_jsonpaths")
+TABLES = ("listen_events", "artist_follows", "song_records", "landing_lines", "log_jsonpaths")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 
 def test_fact_plan_prunes_pushes_and_stays_in_the_jvm(spark, sf001):
-    plan = _plan(jobs.build_songplays(spark, sf001))
+    plan = _plan(jobs.star_tables(spark, sf001, keys=False)["songplays"])
     blocks = plan.split("\n\n")
     scan = [b for b in blocks if "Scan parquet" in b and "listen_events" in b][0]
     pushed = [line for line in scan.splitlines() if line.startswith("PushedFilters")][0]

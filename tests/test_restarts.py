@@ -27,8 +27,8 @@ def test_a_half_done_commit_is_written_again_whole(spark, sf001):
     clean.resumable_load("run", ev, so)
     # The write of staging_songs stops with some of its files in place.
     stopped.resumable_load("run", ev, so, until="staging_events")
-    stopped._record("run", "staging_songs", "started", stopped.table("staging_songs").inputFiles())
-    stopped.append("staging_songs", stopped.step_rows("staging_songs", ev, so).limit(20))
+    part = f"{stopped.location('staging_songs')}/load_id=run.stopped"
+    stopped.step_rows("staging_songs", ev, so).limit(20).write.parquet(part)
     stopped.resumable_load("run", ev, so)
     for name in ("staging_events", "staging_songs", "songs", "artists", "users", "time"):
         assert same(clean.table(name), stopped.table(name)), name
@@ -40,10 +40,10 @@ def test_a_batch_offered_again_after_its_staging_write_is_staged_once(spark, sf0
     wh = new_warehouse(spark)
     append = wh.append
 
-    def stop_at_users(name, rows):
+    def stop_at_users(name, rows, *load):
         if name == "users":
             raise InterruptedError
-        append(name, rows)
+        append(name, rows, *load)
 
     monkeypatch.setattr(wh, "append", stop_at_users)
     try:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import conform as cf
 from tunestar.functions.text import PLAY_PAGE
-from tunestar.operators import activity, approx, listeners, quality, ranking, sessions, star
+from tunestar.operators import accounts, activity, approx, listeners, quality, ranking, sessions, star
 from tunestar.sources import tables
 from tunestar import specs
 
@@ -355,6 +355,26 @@ def approx_top_songs(spark, folder):
     return approx.approx_top_songs(_events(spark, folder))
 
 
+def shared_accounts(spark, folder):
+    """Accounts that play music in several sessions at once."""
+    return accounts.shared_accounts(_events(spark, folder))
+
+
+def artist_follow_effect(spark, folder):
+    """Plays of an artist in the weeks around a listener's first follow."""
+    return accounts.artist_follow_effect(tables.artist_follows(spark, folder), _events(spark, folder))
+
+
+def artist_payouts(spark, folder):
+    """Every paying listener's monthly fee, split among the artists played."""
+    return accounts.artist_payouts(star_tables(spark, folder, keys=False)["songplays"])
+
+
+def credit_plays(spark, folder):
+    """Every play with at most one catalog song, despite small differences in spelling and length."""
+    return accounts.credit_plays(_events(spark, folder), tables.song_records(spark, folder))
+
+
 # ---------------------------------------------------------------- warehouse writes
 
 def _warehouse(spark, buckets: int | None = None) -> "Warehouse":
@@ -403,6 +423,24 @@ def resume_after_stop(spark, folder, stop_after: str = "artists"):
     return wh.counts(specs.CREATE_ORDER)
 
 
+def load_delivery(spark, folder, delivered: str):
+    """Load the JSON files below ``delivered`` into the filled warehouse; rows of each table before and after."""
+    from tunestar.sources import json_lines
+
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    return wh.load_delivery(json_lines.read_lines(spark, delivered), tables.log_jsonpaths(spark, folder))
+
+
+def erase_closed_accounts(spark, folder):
+    """Load the warehouse, then erase all listeners who closed their account; rows of each table before and after."""
+    from tunestar.plans import erasure
+
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    return erasure.erase_closed_accounts(wh)
+
+
 def incremental_file_load(spark, folder, batches: int = 4):
     """Log files loaded batch by batch in name order, one batch offered twice."""
     wh = _warehouse(spark)

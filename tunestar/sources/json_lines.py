@@ -23,7 +23,7 @@ load stages the good records and reports each bad line with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar import specs
@@ -37,16 +37,18 @@ BOM = "\ufeff"
 def read_lines(spark, folder: str) -> DataFrame:
     """Every line of every file below ``folder``, nested folders included.
 
-    Returns (path, line_no, body) like the landing table.  Line numbers
-    come from each file's own order, so a file must not be split across
-    tasks; ``wholetext`` reads keep each file in one record.
+    Returns (path, line_no, body) like the landing table.  Large files are read
+    by several tasks.  A first pass counts the lines of each part of a file; a
+    line's number is the lines in the parts before plus its place in its own.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).select(
-        F.input_file_name().alias("path"), F.split(F.col("value"), "\n").alias("lines")
-    )
-    return files.select("path", F.posexplode("lines").alias("pos", "body")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "body"
-    )
+    path, part = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part")
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    lines = lines.select(path, part, F.monotonically_increasing_id().alias("row"), F.col("value").alias("body"))
+    counts = lines.groupBy("path", "part").agg(F.min("row").alias("first"), F.count("row").alias("n"))
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.select("path", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("row") - F.col("first") + 1
+    return lines.join(parts, ["path", "part"]).select("path", number.alias("line_no"), "body")
 
 
 def clean_body(body: Column, line_no: Column) -> Column:
@@ -55,15 +57,23 @@ def clean_body(body: Column, line_no: Column) -> Column:
     return F.regexp_replace(no_bom, "\r$", "")
 
 
+# What stands before a bare number (other characters and whole strings), and the number.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parse(lines: DataFrame) -> DataFrame:
     """Lines with their parsed object ``v``, a ``blank`` flag and a ``reason``.
 
+    Numbers are parsed as text, since parsing would change how they are
+    written: ``1.50`` would become ``1.5``.
+
     ``reason`` is NULL for one well-formed object, else the first of:
     malformed, several objects, repeated key.
     """
     text = clean_body(F.col("body"), F.col("line_no"))
     with_text = lines.withColumn("__text", text)
     v = F.expr("try_parse_json(__text)")
+    as_text = F.try_parse_json(F.regexp_replace("__text", BARE_NUMBER, '$1"$2"'))
     keys = F.expr("json_object_keys(__text)")
     one_value = F.coalesce(F.expr("json_array_length(concat('[', __text, ',0]'))") == 2, F.lit(False))
     is_object = F.expr("schema_of_variant(try_parse_json(__text))").startswith("OBJECT")
@@ -73,7 +83,7 @@ def parse(lines: DataFrame) -> DataFrame:
         .when(~one_value, F.lit("several objects"))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
     )
-    return with_text.select("*", v.alias("v"), reason.alias("reason"), F.col("__text").rlike(r"^\s*$").alias("blank"))
+    return with_text.select("*", as_text.alias("v"), reason.alias("reason"), F.col("__text").rlike(r"^\s*$").alias("blank"))
 
 
 def json_path(name: str) -> str:
@@ -88,7 +98,7 @@ def extract(parsed: DataFrame, spec: specs.TableSpec, paths: list[str]) -> DataF
         F.expr(f"try_variant_get(v, '{p.replace(chr(39), chr(92) + chr(39))}', 'string')").alias(c.name)
         for p, c in zip(paths, spec.columns)
     ]
-    return parsed.select("path", "line_no", "__text", "blank", "reason", *cols)
+    return parsed.select("path", "line_no", "body", "blank", "reason", *cols)
 
 
 def with_reason(records: DataFrame, spec: specs.TableSpec) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LISTEN_EVENTS = "listen_events"
+ARTIST_FOLLOWS = "artist_follows"
 SONG_RECORDS = "song_records"
 LANDING_LINES = "landing_lines"
 LOG_JSONPATHS = "log_jsonpaths"
@@ -38,6 +39,11 @@ def listen_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LISTEN_EVENTS)
 
 
+def artist_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists followed: artist, listener and instant of the action."""
+    return read_table(spark, folder, ARTIST_FOLLOWS)
+
+
 def song_records(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog: one song per record, plus the delivering file."""
     return read_table(spark, folder, SONG_RECORDS)

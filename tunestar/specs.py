@@ -188,9 +188,17 @@ TIME = TableSpec(
     sort_by=("start_time",),
 )
 
+# Delivered lines that could not be staged, as they came.
+QUARANTINE = TableSpec(
+    "quarantine", (_c("path", STRING), _c("line_no", BIGINT), _c("body", STRING), _c("reason", STRING)), layout="auto"
+)
+# Names of loaded files; a delivery's names are written last and make it count.
+LOADED_FILES = TableSpec("loaded_files", (_c("source_file", STRING),), layout="auto")
+
 STAGING = (STAGING_EVENTS, STAGING_SONGS)
 STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
-ALL_TABLES = {t.name: t for t in STAGING + STAR}
+DELIVERY = (QUARANTINE, LOADED_FILES)
+ALL_TABLES = {t.name: t for t in STAGING + STAR + DELIVERY}
 
 # Creation order: staging, dimensions, then the fact that refers to them.
 CREATE_ORDER = ("staging_events", "staging_songs", "users", "songs", "artists", "time", "songplays")
