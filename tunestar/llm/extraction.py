@@ -51,7 +51,11 @@ INLINE_TAGS = {
 }
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
-MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>"']|["'])*?)>)""", re.S)
+# A tag ends at the first ">" outside quotes, or at the first at all if its quotes
+# never close.  Nothing is tried twice, however a page is cut off.
+MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)(?=((?:"[^"]*+"|'[^']*+'|[^>"']|["'])*+>|[^>]*+>))\3)""", re.S
+)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BESIDE, SIBLINGS = 1.0, 2.0
 CERTAIN, WORDED = 12.0, 4.0
