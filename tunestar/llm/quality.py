@@ -149,9 +149,26 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> OrdinalMode
         F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"),
     )
     chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample)  # at most `sample` rows of two integers
-    rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "grade")
-    table = rows.limit(2 * sample).toArrow()
-    return train(raw_texts(table.column("text").combine_chunks(), lower=False), table.column("grade").to_numpy())
+    rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").limit(2 * sample)
+    # One task trains on the sample, so its texts never come to the driver.
+    learned = rows.repartition(1).sortWithinPartitions("doc_id", "grade").mapInArrow(learn, "place long, weight double").toArrow()
+    weights = dict(zip(learned.column("place").to_pylist(), learned.column("weight").to_pylist()))
+    if not weights:
+        return train([], np.zeros(0, np.int64))
+    thresholds = [weights.pop(-cut) for cut in range(1, GRADES)]
+    return OrdinalModel(weights, np.array(thresholds))
+
+
+def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights of a model of all given texts by place; its thresholds have the places -1, -2 and so on."""
+    texts, grades = [], []
+    for batch in batches:
+        texts += raw_texts(batch.column("text"), lower=False)
+        grades += batch.column("grade").to_pylist()
+    if texts:
+        model = train(texts, np.array(grades, np.int64))
+        places, weights = [*model.weights, *range(-1, -GRADES, -1)], [*model.weights.values(), *model.thresholds]
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(weights, pa.float64())], names=["place", "weight"])
 
 
 def grade(docs: DataFrame, model: OrdinalModel, wanted: int = GRADES - 1) -> DataFrame:
