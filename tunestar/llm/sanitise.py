@@ -12,8 +12,12 @@ information that the term carries, from the corpus's own counts of documents:
 It is 1 for a term that occurs only in texts with the entity and near 0 for
 common words.  Wherever they stand in a text with the entity, terms are removed
 from ``REMOVE`` on and generalised to a placeholder from ``GENERALISE`` on.  A
-term counts only if the entity stood in ``SUPPORT`` different passages of texts
-with the term: a copied passage, however often repeated, is one.
+term counts only if it stood in ``SUPPORT`` different texts with the entity.
+Near copies of a text with the same characters around the entity are one text.
+
+Most pairs of a term and an entity need not be formed.  At best, all texts with
+the rarer of the two hold the other.  So a term in T of N documents reaches the
+disclosure g for an entity in E of them only if T <= N^(1-g) E^g.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ from tunestar.llm.tables import stored
 
 GENERALISE, REMOVE, SUPPORT = 0.6, 0.9, 3
 BESIDE = 100
+BANDS, ROWS = 8, 4
 MASK = "\uE000"
 KINDS = ("email", "ip", "card", "phone")
 SPACE = r"[\x20\x09-\x0D]"
+PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~«»“”„‘’‚–—…¿¡"""
 
 # The patterns start only where a run of their characters starts and never
 # give back what they took, so long runs cost linear time.
@@ -102,53 +108,94 @@ def masked(text: Column, spans: Column) -> Column:
     ))
 
 
+def as_term(word: Column) -> Column:
+    """The word in lower case without punctuation around it."""
+    return F.btrim(F.lower(word), F.lit(PUNCTUATION))
+
+
+def terms_of(text: str) -> Column:
+    """The different terms of a text, without words that hold masked characters."""
+    words = F.filter(F.split(text, SPACE + "+"), lambda word: ~word.contains(MASK))
+    return F.array_distinct(F.transform(words, as_term))
+
+
+def families(texts: DataFrame) -> DataFrame:
+    """(text_key, family) of ``texts`` (text_key, masked): near copies share a family.
+
+    Texts are near copies if they agree in one of BANDS bands of ROWS minimum
+    hashes of their runs of five words: 98% of those of the similarity 0.8, 1%
+    of those of 0.2.  A family is named after the smallest key that shares a
+    band with the text.
+    """
+    run = rf"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D]++(?:{SPACE}++[^\x20\x09-\x0D]++){{0,4}}))"
+    runs = texts.select("text_key", F.explode(F.regexp_extract_all("masked", F.lit(run))).alias("run"))
+    runs = runs.select("text_key", F.xxhash64("run").alias("run"))
+    least = runs.groupBy("text_key").agg(*[F.min(F.xxhash64(F.lit(k), "run")).alias(f"least{k}") for k in range(BANDS * ROWS)])
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"least{b * ROWS + k}" for k in range(ROWS)]) for b in range(BANDS)])
+    bands = stored(least.select("text_key", F.explode(bands).alias("band")), "private-bands")
+    shared = bands.groupBy("band").agg(F.min("text_key").alias("head"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    named = bands.join(stored(shared.select("band", "head"), "private-heads"), "band", "left")
+    return named.groupBy("text_key").agg(F.min(F.coalesce("head", "text_key")).alias("family"))
+
+
+def disclosures(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_key, term, disclosure): the terms of each text that reveal one of its entities, with the strongest disclosure.
+
+    ``texts`` has the texts of ``docs`` with entities: text_key, copies, masked and mentions (entity, passage).
+    """
+    held = texts.select("text_key", "copies", F.inline("mentions")).groupBy("text_key", "entity").agg(F.min("passage").alias("passage"), F.first("copies").alias("copies"))
+    held = held.join(families(texts), "text_key").withColumn("context", F.xxhash64("family", "passage"))
+    held = stored(held.select("text_key", "entity", "context", "copies"), "private-held")
+    # An entity in fewer contexts has no term with enough of them.
+    entities = held.groupBy("entity").agg(F.countDistinct("context").alias("contexts"), F.sum("copies").alias("with_entity"))
+    held = held.join(stored(entities.where(F.col("contexts") >= SUPPORT).drop("contexts"), "private-entities"), "entity")
+    held = stored(held, "private-supported")
+
+    total = float(docs.count())
+    with_term = docs.select(F.explode(terms_of("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    most = held.agg(F.max("with_entity")).first()[0] or 0
+
+    def frequent(with_entity: Column) -> Column:
+        """The number of documents beyond which a term discloses too little; a little more, for rounding."""
+        return total ** (1 - GENERALISE) * F.pow(with_entity, F.lit(GENERALISE)) * (1 + 1e-9)
+
+    with_term = stored(with_term.where((F.col("with_term") >= SUPPORT) & (F.col("with_term") <= frequent(F.lit(most))) & (F.col("term") != "")), "private-counts")
+    words = texts.join(held.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.explode(terms_of("masked")).alias("term"))
+    rare = F.col("with_term") <= frequent(F.col("with_entity"))
+    pairs = stored(words.join(with_term, "term").join(held, "text_key").where(rare), "private-pairs")
+
+    pmi = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
+    # An entity of all documents is revealed by nothing.
+    disclosure = F.try_divide(pmi, F.log(total / F.col("with_entity")))
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.countDistinct("context").alias("contexts"), F.sum("copies").alias("both"))
+    revealing = counted.where(F.col("contexts") >= SUPPORT).select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    strongest = pairs.join(stored(revealing, "private-revealing"), ["entity", "term"]).groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
+    return stored(strongest, "private-strongest")
+
+
 def revealing_terms(docs: DataFrame) -> DataFrame:
     """(text_key, terms): the spans of terms that reveal an entity of the same text, by text.
 
     A term's kind is ``term`` if it is to be generalised and ``removed`` if it
     is to go.
     """
-    found = base_spans(docs.select("text")).where(F.size("base") > 0).dropDuplicates(["text"])
+    found = base_spans(docs.select("text")).where(F.size("base") > 0)
+    found = found.groupBy("text").agg(F.first("base").alias("base"), F.count(F.lit(1)).alias("copies"))
 
     def mention(span: Column) -> Column:
         before = F.substring("text", F.greatest(F.lit(1), span["start"] - BESIDE + 1).cast("int"), F.least(F.lit(BESIDE), span["start"]).cast("int"))
         after = F.substring("text", (span["end"] + 1).cast("int"), F.lit(BESIDE))
         return F.struct(F.xxhash64(span["kind"], span["value"]).alias("entity"), F.xxhash64(before, after).alias("passage"))
 
-    texts = found.select(F.xxhash64("text").alias("text_key"), masked(F.col("text"), F.col("base")).alias("masked"), F.transform("base", mention).alias("mentions"))
+    texts = found.select(F.xxhash64("text").alias("text_key"), "copies", masked(F.col("text"), F.col("base")).alias("masked"), F.transform("base", mention).alias("mentions"))
     texts = stored(texts, "private-texts")
-    mentions = texts.select("text_key", F.inline("mentions"))
-    # An entity in fewer passages has no term with enough of them.
-    entities = mentions.groupBy("entity").agg(F.countDistinct("passage").alias("passages"), F.countDistinct("text_key").alias("with_entity"))
-    entities = stored(entities.where(F.col("passages") >= SUPPORT).select("entity", "with_entity"), "private-entities")
-    held = mentions.join(entities, "entity").groupBy("text_key", "entity").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
-    held = stored(held, "private-held")
-    term = F.regexp_replace(F.lower("word"), r"^\W+|\W+$", "").alias("term")
-    words = texts.join(held.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.explode(F.split("masked", SPACE + "+")).alias("word"))
-    words = words.where(~F.col("word").contains(MASK)).select("text_key", term).where("term <> ''")
-    words = words.groupBy("text_key", "term").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    # Within a text, a term vouches for as many passages as it has occurrences.
-    pairs = held.join(words, "text_key").select("entity", "term", "text_key", F.explode(F.slice("passages", F.lit(1), F.col("times"))).alias("passage"))
-    pairs = pairs.groupBy("entity", "term").agg(F.countDistinct("passage").alias("passages"), F.countDistinct("text_key").alias("both"))
-    pairs = stored(pairs.where(F.col("passages") >= SUPPORT), "private-pairs")
-
-    # Numbers of different texts: all of them, those with the term, those with the entity.
-    distinct_words = F.array_distinct(F.split(F.lower("text"), SPACE + "+"))
-    terms = docs.select(F.xxhash64("text").alias("text_key"), F.explode(distinct_words).alias("word")).select(term, "text_key")
-    with_term = terms.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.countDistinct("text_key").alias("with_term"))
-    total = F.lit(float(docs.select(F.xxhash64("text")).distinct().count()))
-    scored = pairs.join(with_term, "term").join(entities, "entity")
-    pmi = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
-    disclosure = F.try_divide(pmi, F.log(total / F.col("with_entity")))
-    revealing = scored.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
-    strongest = held.join(revealing, "entity").groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
-    strongest = stored(strongest, "private-revealing")
+    strongest = disclosures(docs, texts)
 
     # Every occurrence, placed by the lengths of all pieces before it.
     pieces = F.regexp_extract_all("masked", F.lit(rf"{SPACE}+|[^\x20\x09-\x0D]+"), F.lit(0))
     placed = texts.join(strongest.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.posexplode(pieces).alias("place", "word"))
     end = F.sum(F.length("word")).over(Window.partitionBy("text_key").orderBy("place"))
-    placed = placed.withColumn("end", end).where(~F.col("word").contains(MASK)).select("text_key", term, "word", "end")
+    placed = placed.withColumn("end", end).where(~F.col("word").contains(MASK)).select("text_key", as_term(F.col("word")).alias("term"), "word", "end")
     kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("term")
     span = F.struct(kind.alias("kind"), (F.col("end") - F.length("word")).alias("start"), "end", F.col("word").alias("value"))
     spans = placed.join(strongest, ["text_key", "term"]).select("text_key", span.alias("span"))
