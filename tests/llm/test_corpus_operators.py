@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tunestar.llm import decontaminate, extraction, lm, mixing, neardup, neighbours, quality, queries, sanitise, urls, warc
+from tunestar.llm import decontaminate, extraction, lm, mixing, neardup, neighbours, quality, queries, sanitise, text, urls, warc
 from tunestar.session import new_workspace
 
 DOCS = "doc_id bigint, text string, source string, note string"
@@ -69,6 +69,21 @@ def test_texts_like_a_shortened_copy_only_join_its_class(spark):
     assert {(r.class_id, r.copies) for r in neardup.near_duplicates(docs).collect()} == {(0, len(texts))}
 
 
+def test_registers_agree_as_often_as_the_weighted_similarity_says():
+    one, two = {1: 1, 2: 5, 3: 2, 4: 1, 5: 9}, {2: 4, 3: 2, 4: 6, 5: 3, 6: 2}
+    shared = one.keys() & two.keys()
+    expected = sum(1 / sum(max(one.get(y, 0) / one[x], two.get(y, 0) / two[x]) for y in one | two) for x in shared)
+    drawn = []
+    for seed in range(0, 4000 * 100, 100):
+        first, second = ((np.zeros(5, np.int64), text.mixed(np.array(list(s), np.uint64) + np.uint64(seed)), np.array(list(s.values()), float)) for s in (one, two))
+        drawn.append((neardup.registers(*first, 1, 8) == neardup.registers(*second, 1, 8)).mean())
+    assert abs(np.mean(drawn) - expected) < 0.015
+
+
+def test_near_duplicates_of_an_empty_table(odd_docs):
+    assert neardup.near_duplicates(odd_docs.limit(0)).isEmpty() and neardup.one_of_each(odd_docs.limit(0)).isEmpty()
+
+
 def test_copies_that_repeat_a_line_are_near_duplicates(spark):
     words = [f"w{i}" for i in range(100)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words + 9 * words[40:60]))], "doc_id long, text string")

@@ -1,13 +1,15 @@
 """Near-duplicate classes of documents by ProbMinHash.
 
-A document is the set of its runs of five words; each weighs the same, however
-often it occurs, so that a repeated line does not hide a copy.  ProbMinHash
-(Ertl 2020) lets every element arrive at
-random registers at the times of a Poisson process whose rate is its weight.
-A register keeps the element that arrived first, so two documents agree in a
-register with the probability Jaccard similarity of their weighted sets.
-Arrivals later than every register's current first cannot matter, which ends
-the process early.
+A document is the set of its runs of five words, each weighted by how often it
+occurs.  ProbMinHash (Ertl 2020) lets every element arrive at random registers at
+the times of a Poisson process whose rate is its weight.  A register keeps the
+element that arrived first, so two documents agree in a register with the
+probability Jaccard similarity of their weighted sets.  Arrivals later than every
+register's current first cannot matter, which ends the process early.
+
+A line repeated in one of two copies lowers their weighted similarity, though
+they are verified as plain sets.  So texts that repeat a run also have registers
+in which all runs weigh the same.  Those of other texts are the same either way.
 
 Registers are combined into bands.  Texts that share a band are candidates.
 Those whose registers show that they are not similar enough are dropped; the
@@ -18,8 +20,9 @@ others are verified by the exact Jaccard similarity of their shingle sets.
   with the band's hub, the one whose bands are shared most: an original rather
   than one of its edited copies.  Texts outside the hub's class then meet all
   texts of other classes in the band, those of the hub's class included.  The
-  registers of all these pairs are compared; the likely ones are verified most
-  similar first, until none of different classes is left.
+  registers of all these pairs are compared; the likely ones are verified in
+  rounds, most similar first, until none of different classes is left.  Each
+  round looks only at bands that still hold several classes.
 * Classes are the connected components of verified links.
 * Small sides of joins are written first, so that their real size decides
   whether the other side, often whole texts, needs a shuffle.
@@ -74,24 +77,39 @@ def band_keys(kept: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def bands_of(owner: np.ndarray, element: np.ndarray, count: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, band key) of n texts without repetition, by weighted and by plain sets, and the plain sets' registers."""
+    plain = registers(owner, element, np.ones(len(element)), n, BANDS * ROWS)
+    repeats = np.zeros(n, bool)
+    repeats[owner[count > 1]] = True
+    some = repeats[owner]
+    weighted = registers((np.cumsum(repeats) - 1)[owner[some]], element[some], count[some], int(repeats.sum()), BANDS * ROWS)
+    texts = np.repeat(np.concatenate([np.arange(n), np.flatnonzero(repeats)]), BANDS)
+    keys = np.concatenate([band_keys(plain).ravel(), band_keys(weighted).ravel()])
+    order = np.lexsort((keys, texts))
+    texts, keys = texts[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (texts[1:] != texts[:-1]) | (keys[1:] != keys[:-1])
+    return texts[new], keys[new], plain
+
+
 def text_key(text: Column) -> Column:
     """128-bit key of the whole text."""
     return F.unhex(F.md5(text))
 
 
 def banded(texts: DataFrame) -> DataFrame:
-    """(key, bands, sketch) for rows (key, text); the sketch is a byte of each register."""
+    """(key, bands, sketch) for rows (key, text); the sketch is a byte of each plain register."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = hash_memory()
         for batch in portions(batches, "text"):
             texts = raw_texts(batch.column("text"))
-            owner, element, _ = weighted_shingles(texts, memory, WIDTH)
-            kept = registers(owner, element, np.ones(len(element)), len(texts), BANDS * ROWS)
-            keys, sketch = band_keys(kept), mixed(kept).astype(np.uint8)
-            ends = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
+            owner, keys, plain = bands_of(*weighted_shingles(texts, memory, WIDTH), len(texts))
+            sketch = mixed(plain).astype(np.uint8)
+            ends = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel())), pa.array([x.tobytes() for x in sketch], pa.binary())],
+                [batch.column("key"), pa.ListArray.from_arrays(ends, pa.array(keys)), pa.array([x.tobytes() for x in sketch], pa.binary())],
                 names=["key", "bands", "sketch"],
             )
 
@@ -139,15 +157,15 @@ def worded() -> Column:
     return F.col("text").rlike(r"[^\x20\x09-\x0D]")
 
 
-def compared(pairs: DataFrame, texts: DataFrame, found: DataFrame, at_least: float) -> DataFrame:
+def texts_by_id(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) for each row (id, key) of ``ids``, out of rows (key, text) with repetitions."""
+    return stored(texts.join(ids, "key").groupBy("id").agg(F.first("text").alias("text")), "near-texts")
+
+
+def compared(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """The (src, dst) of ``pairs`` whose texts are similar enough."""
     pairs = stored(pairs, "near-pairs")
-    if pairs.isEmpty():
-        return pairs
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    wanted = stored(found.select("id", "key").join(stored(wanted, "near-wanted"), "id", "left_semi"), "near-keys")
-    needed = texts.join(wanted, "key").groupBy("id").agg(F.first("text").alias("text"))
-    return stored(similar(pairs, stored(needed, "near-texts"), at_least), "near-links")
+    return pairs if pairs.isEmpty() else stored(similar(pairs, texts, at_least), "near-links")
 
 
 def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -159,16 +177,22 @@ def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(whole.select("id", F.coalesce("whole", "component").alias("component")), "near-classes")
 
 
-def tiles(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those (band, id, hub) of bands with several classes, with the text's component and whether it is outside the hub's."""
+    placed = members.join(classes, "id").join(classes.toDF("hub", "head"), "hub")
+    placed = placed.select("band", "id", "hub", "component", (F.col("component") != F.col("head")).alias("outside"))
+    placed = stored(placed, "near-placed")
+    return stored(placed.join(stored(placed.where("outside").select("band").distinct(), "near-open"), "band", "left_semi"), "near-unsettled")
+
+
+def tiles(placed: DataFrame, found: DataFrame) -> DataFrame:
     """(asking, answering): texts of a band that still have to be compared, as lists of (id, component, outside, sketch).
 
     Those outside the class of the band's hub ask all others but the hub, which
     has met the whole band.  A large band is cut into tiles of about ``TILE``
     texts a side, which together hold all its pairs.
     """
-    placed = members.join(classes, "id").join(classes.toDF("hub", "head"), "hub")
-    placed = placed.where("id <> hub").select("band", "id", "component", (F.col("component") != F.col("head")).alias("outside"))
-    placed = stored(placed, "near-placed")
+    placed = placed.where("id <> hub")
     sizes = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.count_if("outside").alias("m")).where("n > 1 and m > 0")
     rows, columns = (F.ceil(F.col(c) / TILE).cast("int").alias(name) for c, name in (("m", "rows"), ("n", "columns")))
     placed = placed.join(stored(sizes.select("band", rows, columns), "near-sizes"), "band").join(found.select("id", "sketch"), "id")
@@ -185,8 +209,11 @@ def tiles(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame
     return stored(both.groupBy("band", "row", "column").agg(*sides).select("asking", "answering"), "near-tiles")
 
 
-def rivals(tiled: DataFrame, start: int, stop: int, at_least: float) -> DataFrame:
-    """The (src, dst) of other classes whose registers allow the similarity: for each asking text those from place ``start`` to ``stop``, most similar first."""
+def rivals(tiled: DataFrame, nearest: int, at_least: float) -> DataFrame:
+    """The (src, dst, more) of other classes whose registers allow the similarity: the ``nearest`` most similar for each asking text of a tile.
+
+    ``more`` tells whether the text has further ones.
+    """
     least = least_agreement(at_least)
 
     def side(texts: pa.StructArray) -> tuple[np.ndarray, ...]:
@@ -195,7 +222,7 @@ def rivals(tiled: DataFrame, start: int, stop: int, at_least: float) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            src, dst, more = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
             for asking, answering in zip(batch.column("asking"), batch.column("answering")):
                 if not len(asking) or not len(answering):
                     continue
@@ -205,13 +232,15 @@ def rivals(tiled: DataFrame, start: int, stop: int, at_least: float) -> DataFram
                     others = np.flatnonzero((component != own) & (~outside | (ids < one)))
                     alike = (sketch[others] == registers_of_one).mean(axis=1)
                     others, alike = others[alike >= least], alike[alike >= least]
-                    chosen = ids[others[np.lexsort((ids[others], -alike))[start:stop]]]
+                    chosen = ids[others[np.lexsort((ids[others], -alike))[:nearest]]]
                     src.append(np.full(len(chosen), one))
                     dst.append(chosen)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], names=["src", "dst"])
+                    more.append(np.full(len(chosen), len(others) > nearest))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (src, dst, more)], names=["src", "dst", "more"])
 
-    pairs = tiled.mapInArrow(run, "src bigint, dst bigint")
-    return pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    pairs = tiled.mapInArrow(run, "src bigint, dst bigint, more boolean")
+    ends = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    return pairs.groupBy(*ends).agg(F.max("more").alias("more"))
 
 
 def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
@@ -228,20 +257,22 @@ def text_classes(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     hubs = stored(members.groupBy("band").agg(F.max(F.struct("central", "id")).getField("id").alias("hub")), "near-hubs")
     members = stored(members.join(hubs, "band").select("band", "id", "hub"), "near-compared")
     pairs = members.where("id <> hub").select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
-    links = compared(likely(pairs, found.select("id", "sketch"), at_least), texts, found, at_least)
+    texts = texts_by_id(texts, stored(found.select("id", "key").join(nodes.select("id"), "id", "left_semi"), "near-keys"))
+    links = compared(likely(pairs, found.select("id", "sketch"), at_least), texts, at_least)
     classes = stored(connected_components(nodes.select(F.col("id").alias("node")), links).toDF("id", "component"), "near-classes")
 
     # Pairs of different classes that no hub has settled, the most similar first: they join classes, which settles others.
-    tiled, start, stop = tiles(members, classes, found), 0, NEAREST
-    while True:
-        pairs = stored(rivals(tiled, start, stop, at_least), "near-rivals")
-        if pairs.isEmpty():
-            break
-        apart = pairs.join(classes.toDF("src", "one"), "src").join(classes.toDF("dst", "two"), "dst").where("one <> two")
-        links = compared(apart.select("src", "dst"), texts, found, at_least)
+    nearest, more, tried = NEAREST, True, None
+    while more:
+        members = unsettled(members.select("band", "id", "hub"), classes)
+        pairs = stored(rivals(tiles(members, found), nearest, at_least), "near-rivals")
+        more = pairs.agg(F.max("more")).first()[0]
+        fresh = pairs.select("src", "dst")
+        fresh = stored(fresh.join(tried, ["src", "dst"], "left_anti") if tried else fresh, "near-fresh")
+        links = compared(fresh, texts, at_least)
         if not links.isEmpty():
             classes = merged(classes, links)
-        start, stop = stop, 8 * stop
+        tried, nearest = tried.union(fresh) if tried else fresh, 8 * nearest
     return found.select("key", "id").join(classes, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
 
 
