@@ -210,8 +210,11 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("base", "terms")
     terms = revealing_terms(docs).withColumnRenamed("text_key", "__text_key")
-    found = base_spans(docs).join(terms, F.xxhash64("text") == F.col("__text_key"), "left").drop("__text_key")
-    return found.withColumn("terms", F.coalesce("terms", F.array().cast(SPAN)))
+    found, none = base_spans(docs), F.array().cast(SPAN)
+    # Only texts with an entity have terms, so the others need not be shuffled to them.
+    private = found.where(F.size("base") > 0).withColumn("__text_key", F.xxhash64("text")).join(terms, "__text_key", "left").drop("__text_key")
+    private = private.withColumn("terms", F.coalesce("terms", none))
+    return private.unionByName(found.where(F.size("base") == 0).withColumns({"base": none, "terms": none}))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
