@@ -69,8 +69,8 @@ songplays_base AS (
   WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND e.song IS NOT NULL AND e.userId IS NOT NULL
 ),
 songplays AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
-              song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
+  SELECT CAST(row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, song_id NULLS FIRST,
+              artist_id NULLS FIRST, level NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
               user_agent NULLS FIRST) - 1 AS BIGINT) AS songplay_id, *
   FROM songplays_base
 )

@@ -19,7 +19,8 @@ from tunestar.functions import dates
 from tunestar.functions.keys import surrogate_key
 from tunestar.functions.text import PLAY_PAGE
 
-FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+# All columns of a fact, in the order in which facts are numbered and stored.
+FACT_ORDER = ["start_time", "user_id", "song_id", "artist_id", "level", "session_id", "location", "user_agent"]
 
 
 def _play_rows(staging_events: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def songplay_matches(staging_events: DataFrame, songs: DataFrame, artists: DataF
 
 def add_songplay_keys(candidates: DataFrame, start: Column | int = 0, distinct: bool = False) -> DataFrame:
     """Number fact rows ``start`` .. ``start+n-1`` (see :mod:`tunestar.functions.keys`)."""
-    return surrogate_key(candidates, "songplay_id", FACT_COLUMNS, start, distinct)
+    return surrogate_key(candidates, "songplay_id", FACT_ORDER, start, distinct)
 
 
 def build_songplays(

@@ -127,8 +127,9 @@ def build_songplays_rounded(spark, folder):
     return star_tables(spark, folder, cf.ROUND)["songplays"]
 
 
-def star_join(spark, folder):
-    t = star_tables(spark, folder)
+def star_join(spark, folder, warehouse=None):
+    """Every fact with its dimension rows, from the stored star of ``warehouse`` or, without one, from the log."""
+    t = {s.name: warehouse.table(s.name) for s in specs.STAR} if warehouse else star_tables(spark, folder)
     return star.star_join(t["songplays"], t["users"], t["songs"], t["artists"], t["time"])
 
 
@@ -161,8 +162,9 @@ def filter_artists_by_location(spark, folder, location: str | None = None):
     return artists.where(F.col("location") == target)
 
 
-def filter_plays_by_time_range(spark, folder, start: str = "2025-10-01 00:00:00", end: str = "2025-10-08 00:00:00"):
-    fact = star_tables(spark, folder)["songplays"]
+def filter_plays_by_time_range(spark, folder, start: str = "2025-10-01 00:00:00", end: str = "2025-10-08 00:00:00", warehouse=None):
+    """Facts from ``start`` until before ``end``; those stored in ``warehouse`` lie in time order, so few files are read."""
+    fact = warehouse.table("songplays") if warehouse else star_tables(spark, folder)["songplays"]
     _dt.datetime.fromisoformat(start), _dt.datetime.fromisoformat(end)
     lo = F.expr(f"TIMESTAMP_NTZ'{start}'")
     hi = F.expr(f"TIMESTAMP_NTZ'{end}'")
@@ -441,15 +443,52 @@ def erase_closed_accounts(spark, folder):
     return erasure.erase_closed_accounts(wh)
 
 
+def export_closed_accounts(spark, folder):
+    """Load the warehouse, then write all that it holds of listeners who closed their account, as JSON files for each."""
+    from tunestar.plans import export
+    from tunestar.session import new_workspace
+
+    wh = _warehouse(spark)
+    wh.load(tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    return export.export_closed_accounts(wh, tables.artist_follows(spark, folder), new_workspace(spark, "export"))
+
+
+def build_keyed_star(spark, folder):
+    """Store a star whose declared keys hold and return every play with its dimensions' columns."""
+    from tunestar.plans import keyed
+
+    wh = _warehouse(spark)
+    keyed.build(wh, tables.listen_events(spark, folder), tables.song_records(spark, folder))
+    return keyed.joined(wh)
+
+
+def refresh_daily_summary(spark, folder, batches: int = 10):
+    """The catalog, then the log in batches of files; the stored daily summary follows each of them."""
+    from tunestar.plans import summary
+
+    wh = _warehouse(spark)
+    ev = tables.listen_events(spark, folder)
+    wh.load(ev, tables.song_records(spark, folder), steps=("staging_songs", "songs", "artists"))
+    for group in _file_groups(ev, batches):
+        wh.load_files(ev.where(F.col("source_file").isin(group)))
+        summary.refresh(wh)
+    return summary.current(wh)
+
+
+def _file_groups(ev: DataFrame, batches: int) -> list[list[str]]:
+    """Delivered files in name order, in at least ``batches`` groups if there are as many."""
+    # File names are delivery metadata (one per delivered file), not rows.
+    names = sorted(r[0] for r in ev.select("source_file").distinct().collect())
+    size = max(1, len(names) // batches)
+    return [names[i:i + size] for i in range(0, len(names), size)]
+
+
 def incremental_file_load(spark, folder, batches: int = 4):
     """Log files loaded batch by batch in name order, one batch offered twice."""
     wh = _warehouse(spark)
     ev, so = tables.listen_events(spark, folder), tables.song_records(spark, folder)
     wh.load(ev, so, steps=("staging_songs", "songs", "artists"))
-    # File names are delivery metadata (one per delivered file), not rows.
-    names = sorted(r[0] for r in ev.select("source_file").distinct().collect())
-    size = max(1, -(-len(names) // batches))
-    groups = [names[i:i + size] for i in range(0, len(names), size)]
+    groups = _file_groups(ev, batches)
     offered = groups[:2] + groups[1:2] + groups[2:]
     for group in offered:
         wh.load_files(ev.where(F.col("source_file").isin(group)))
@@ -594,6 +633,13 @@ def song_recommendations(spark, folder):
     return ml.song_recommendations(t["songplays"], t["songs"])
 
 
+def forecast_hourly_plays(spark, folder):
+    """Plays and their forecast for each hour of the week after the log's first twelve."""
+    from tunestar.operators import forecast
+
+    return forecast.forecast_hourly_plays(_events(spark, folder))
+
+
 # ---------------------------------------------------------------- engagement
 
 def listener_funnel(spark, folder):

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,14 +78,14 @@ class Warehouse:
 
     def drop_tables(self) -> None:
         """Drop all tables, and free the storage of those that this object created."""
-        for name in (*specs.DROP_ORDER, *(t.name for t in specs.DELIVERY)):
+        for name in (*specs.DROP_ORDER, *(t.name for t in specs.DELIVERY + specs.ON_DEMAND)):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         for folder in sorted(self.made):
             self.delete(folder)
         self.made.clear()
 
-    def create_tables(self) -> None:
-        for name in (*specs.CREATE_ORDER, *(t.name for t in specs.DELIVERY)):
+    def create_tables(self, names: Iterable[str] = (*specs.CREATE_ORDER, *(t.name for t in specs.DELIVERY))) -> None:
+        for name in names:
             self.spark.sql(self.ddl(specs.ALL_TABLES[name]))
 
     def reset(self) -> "Warehouse":
@@ -128,10 +128,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def shaped(self, name: str, df: DataFrame) -> DataFrame:
-        """Rows in table order, NOT NULL enforced, placed by the table's layout."""
+    def ordered(self, name: str, df: DataFrame) -> DataFrame:
+        """The table's columns, NOT NULL enforced."""
         spec = specs.ALL_TABLES[name]
-        rows = cf.require_not_null(df.select(*spec.names), spec)
+        return cf.require_not_null(df.select(*spec.names), spec)
+
+    def shaped(self, name: str, df: DataFrame) -> DataFrame:
+        """``ordered`` rows, placed by the table's layout."""
+        spec, rows = specs.ALL_TABLES[name], self.ordered(name, df)
         if spec.layout == "key":
             return layout.layout_by_key(rows, spec.bucket_by, self.buckets, spec.sort_by)
         if spec.layout == "even" and spec.sort_by:
@@ -143,21 +147,24 @@ class Warehouse:
         return layout.layout_auto(rows)
 
     def append(self, name: str, df: DataFrame, load_id: str | None = None) -> None:
-        """Append ``df`` to table ``name`` as one committed write, the only one of its load to this table."""
+        """Append ``df`` to table ``name`` as one committed write, the only one of its load to this table.
+
+        Newly numbered plays lie in storage order already and are written as they are.
+        """
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", load_id):
             raise ValueError(f"load ids have letters, digits, '_', '.' and '-' only: {load_id}")
         place = f"{self.qualified(name)} PARTITION ({LOAD_ID} = '{load_id}')"
-        self.spark.sql(f"INSERT INTO {place} SELECT * FROM {{rows}}", rows=self.shaped(name, df))
+        self.spark.sql(f"INSERT INTO {place} SELECT * FROM {{rows}}", rows=self.ordered(name, df) if name in specs.NUMBERED else self.shaped(name, df))
 
     def take_back(self, name: str, load_id: str) -> None:
         """Remove what one load wrote to a table."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({LOAD_ID} = '{load_id}')")
         self.delete(f"{self.location(name)}/{LOAD_ID}={load_id}")
 
-    def next_key(self) -> int:
+    def next_key(self, name: str = "songplays") -> int:
         """First free fact key: one above the highest stored key, else 0."""
-        top = self.table("songplays").agg(F.max("songplay_id")).first()[0]
+        top = self.table(name).agg(F.max("songplay_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
     # ------------------------------------------------------------ one load

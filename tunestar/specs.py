@@ -7,7 +7,7 @@ UTF-8 bytes; trailing blanks are removed before they are measured.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -195,10 +195,45 @@ QUARANTINE = TableSpec(
 # Names of loaded files; a delivery's names are written last and make it count.
 LOADED_FILES = TableSpec("loaded_files", (_c("source_file", STRING),), layout="auto")
 
+# The keyed star: every play once, one dimension row per key.
+PLAY_COLUMNS = (
+    _c("start_time", TIMESTAMP, required=True),
+    _c("user_id", STRING, 18, required=True),
+    _c("session_id", SMALLINT),
+    _c("item_in_session", SMALLINT),
+    _c("song", STRING, 256),
+    _c("artist", STRING, 256),
+    _c("length", "double"),
+    _c("level", STRING, 4),
+    _c("location", STRING, 256),
+    _c("user_agent", STRING, 256),
+    _c("song_id", STRING, 18),
+    _c("artist_id", STRING, 18),
+)
+KEYED_SONGPLAYS = TableSpec(
+    "keyed_songplays", (_c("songplay_id", BIGINT, required=True), *PLAY_COLUMNS), key="songplay_id", layout="even", sort_by=("start_time", "user_id")
+)
+# Plays of listeners of whom no details are known.
+ORPHAN_SONGPLAYS = TableSpec("orphan_songplays", PLAY_COLUMNS, layout="auto")
+KEYED_USERS = replace(USERS, name="keyed_users", columns=(*USERS.columns, _c("last_seen", TIMESTAMP)))
+KEYED_SONGS = replace(SONGS, name="keyed_songs")
+KEYED_ARTISTS = replace(ARTISTS, name="keyed_artists")
+KEYED_TIME = replace(TIME, name="keyed_time")
+
+# Plays of each song by day.  Every refresh writes the days it counted again as a load of its own.
+DAILY_SUMMARY = TableSpec(
+    "daily_summary", (_c("day", "date"), _c("song_id", STRING, 18), _c("plays", BIGINT), _c("paid_plays", BIGINT), _c("listeners", BIGINT)), layout="auto"
+)
+
 STAGING = (STAGING_EVENTS, STAGING_SONGS)
 STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 DELIVERY = (QUARANTINE, LOADED_FILES)
-ALL_TABLES = {t.name: t for t in STAGING + STAR + DELIVERY}
+KEYED = (KEYED_USERS, KEYED_SONGS, KEYED_ARTISTS, KEYED_TIME, KEYED_SONGPLAYS, ORPHAN_SONGPLAYS)
+# Tables whose rows are numbered in the order in which they are stored.
+NUMBERED = (SONGPLAYS.name, KEYED_SONGPLAYS.name)
+# Tables made when a job first needs them.
+ON_DEMAND = (*KEYED, DAILY_SUMMARY)
+ALL_TABLES = {t.name: t for t in STAGING + STAR + DELIVERY + ON_DEMAND}
 
 # Creation order: staging, dimensions, then the fact that refers to them.
 CREATE_ORDER = ("staging_events", "staging_songs", "users", "songs", "artists", "time", "songplays")
