@@ -94,7 +94,7 @@ def test_test_items_are_found_inside_long_texts(spark, odd_docs):
     items = [(10, "very100 very101 very102 very103 very104 very105 very106"), (11, "word1 word9 word3 word4 word5 word6"), (12, "one two"), (13, None), (None, LONG.upper())]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = sorted(((r.doc_id, r.item_id, r.containment) for r in decontaminate.leaks(odd_docs, benchmark).collect()), key=str)
-    assert [x[:2] for x in found if x[2] == 1.0] == [(1, None), (2, None), (2, None), (7, 10)]
+    assert [x[:2] for x in found if x[2] == 1.0] == [(1, None), (2, None), (2, None), (6, 12), (7, 10), (None, 12)]
     assert {r.doc_id for r in decontaminate.without_leaks(odd_docs, benchmark).collect()} <= {3, 4, 5, 6, None}
     assert decontaminate.leaks(odd_docs, benchmark.limit(0)).isEmpty()
 

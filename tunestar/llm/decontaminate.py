@@ -8,7 +8,8 @@ size, so an item of that partition lies wholly in one window and shares a
 fixed part of its shingles (the containment threshold becomes a Jaccard
 threshold, as in LSH Ensemble, Zhu et al. 2016).  A window with one of its
 ``HASHES`` minima equal to an item's is a candidate; it is then verified by
-the exact share of the item's shingles that the document holds.
+the exact share of the item's shingles that the document holds.  Items of fewer
+than ``WIDTH`` words have no shingles; they are looked up as runs of their own length.
 
 The documents are read once and never shuffled.  The test items are the
 stated query set: they are broadcast in blocks of about ``BLOCK`` items, one
@@ -36,14 +37,19 @@ FACTORS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * MIX) >> np.uint64(3
 
 
 class ItemIndex:
-    """Minima of items, by size partition."""
+    """Minima of items, by size partition, and the hashes of items too short for shingles, by number of words."""
 
     def __init__(self, texts: list[bytes]):
         self.sets: list[np.ndarray] = []
         lengths = []
         memory = hash_memory()
-        for text in texts:
-            found = shingles([text], memory, WIDTH)[1] if len(text.split()) >= WIDTH else np.zeros(0, np.uint64)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, text in enumerate(texts):
+            words = len(text.split())
+            if 0 < words < WIDTH:
+                run = int(shingles([text], memory, words)[1][0])
+                self.short.setdefault(words, {}).setdefault(run, []).append(item)
+            found = shingles([text], memory, WIDTH)[1] if words >= WIDTH else np.zeros(0, np.uint64)
             self.sets.append(np.unique(found))
             lengths.append(len(found))
         by_size: dict[int, list[int]] = {}
@@ -103,8 +109,17 @@ class Searcher:
                         found.update((int(t), int(i)) for t in texts for i in items[first:last])
         return found
 
+    def short_items(self, texts: list[bytes]) -> list[tuple[int, int, float]]:
+        """(text, item, 1.0) of every item of fewer than WIDTH words that a text holds word by word."""
+        found = set()
+        for words, items in self.index.short.items():
+            owner, value = shingles(texts, self.memory, words)
+            for at in np.flatnonzero(np.isin(value, np.fromiter(items, np.uint64, len(items)))):
+                found.update((int(owner[at]), item, 1.0) for item in items[int(value[at])])
+        return sorted(found)
+
     def search(self, texts: list[bytes]) -> list[tuple[int, int, float]]:
-        """(text, item, containment) of every item found, in order."""
+        """(text, item, containment) of every item of at least WIDTH words found, in order."""
         owner, value = shingles(texts, self.memory, WIDTH)
         found, at, held = [], -1, value[:0]
         if not len(value):
@@ -133,9 +148,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, at_least: float = CONTAINMENT)
     """(doc_id, item_id, containment) of every test item found in a document.
 
     An item is found if the document holds the share ``at_least`` of its runs
-    of five words, letter case aside.  Items of fewer than five words are too
-    short to show a leak and are never found; neither is anything in null or
-    empty texts.  Repeated rows give repeated results.
+    of five words, letter case aside, or, if it has fewer than five words, all
+    of them in a row.  Items without words are never found, nor is anything in
+    null or empty texts.  Repeated rows give repeated results.  Other columns
+    are ignored.
     """
     parts = []
     for ids, index in item_blocks(benchmark):
@@ -145,7 +161,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, at_least: float = CONTAINMENT)
             ids, index = shared.value
             searcher = Searcher(index, at_least)
             for batch in portions(batches, "text"):
-                found = searcher.search(raw_texts(batch.column("text")))
+                texts = raw_texts(batch.column("text"))
+                found = searcher.search(texts) + searcher.short_items(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(pa.array([t for t, _, _ in found], pa.int64())),
@@ -163,7 +180,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, at_least: float = CONTAINMENT)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, at_least: float = CONTAINMENT) -> DataFrame:
-    """The rows of ``docs``, all columns, in which ``leaks`` finds no test item."""
+    """The rows of ``docs``, all columns, in which ``leaks`` finds no test item of five words or more.
+
+    Shorter items are everyday phrases, so a text that holds one stays.
+    """
     for _, index in item_blocks(benchmark):
         docs = docs.mapInArrow(clean_rows(docs.sparkSession.sparkContext.broadcast(index), at_least), docs.schema)
     return docs

@@ -53,7 +53,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources by weight takes of every document."""
     mixed = mixing.mixed(table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 URL_RULES = [
