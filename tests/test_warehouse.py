@@ -23,6 +23,12 @@ def test_reset_twice_gives_empty_tables(spark):
     assert set(_counts(wh).values()) == {0}
 
 
+def test_rows_of_another_session_are_appended(spark):
+    wh = _wh(spark)
+    wh.append("loaded_files", spark.newSession().createDataFrame([("a.json",)], "source_file string"))
+    assert [r.source_file for r in wh.table("loaded_files").collect()] == ["a.json"]
+
+
 def test_rerun_doubles_and_keys_stay_unique(spark, sf001):
     ev, so = tables.listen_events(spark, sf001), tables.song_records(spark, sf001)
     wh = _wh(spark)
