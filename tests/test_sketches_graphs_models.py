@@ -87,6 +87,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(40).selectExpr("id AS src", "(id * 7 + 1) % 40 AS dst", "1.0D AS w")
+    assert graph.pagerank(edges.mapInArrow(seen, edges.schema)).count() == 40
+    assert computed.value == 40
+
+
 def test_components_match_union_find(spark):
     nodes = spark.createDataFrame([(c,) for c in "abcdefgh"], "node string")
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("e", "f"), ("g", "f")], "src string, dst string")
