@@ -100,6 +100,26 @@ def test_pagerank_computes_its_edges_once(spark):
     assert computed.value == 40
 
 
+def busy_listeners(spark):
+    """Made-up plays: four listeners play all of 300 artists, the others three neighbours each."""
+    plays = [(f"all{u}", f"a{a:03}") for u in range(4) for a in range(300)] + [(f"u{u}", f"a{(u + k) % 300:03}") for u in range(300) for k in range(3)]
+    return spark.createDataFrame([("NextSong", user, artist) for user, artist in plays], "page string, userId string, artist string")
+
+
+def test_the_busiest_listeners_list_no_pairs_but_count(spark, monkeypatch):
+    listed, count = [], graph.co_listening_counts
+
+    def counted(*args):
+        listed.append(count(*args).count())
+        return count(*args)
+
+    monkeypatch.setattr(graph, "co_listening_counts", counted)
+    found = {(r.artist_a, r.artist_b): r.shared for r in graph.artist_co_listening_pairs(busy_listeners(spark)).collect()}
+    wanted = {tuple(sorted((f"a{a:03}", f"a{(a + k) % 300:03}"))): 7 - k for a in range(300) for k in (1, 2)}
+    assert found == wanted
+    assert listed == [len(wanted)]
+
+
 def test_components_match_union_find(spark):
     nodes = spark.createDataFrame([(c,) for c in "abcdefgh"], "node string")
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("e", "f"), ("g", "f")], "src string, dst string")
