@@ -120,6 +120,19 @@ def test_the_busiest_listeners_list_no_pairs_but_count(spark, monkeypatch):
     assert listed == [len(wanted)]
 
 
+def test_communities_are_joined_by_number_not_by_name(spark, monkeypatch):
+    kinds, joined = [], graph.connected_components
+
+    def seen(nodes, edges):
+        kinds.extend(kind for _, kind in nodes.dtypes + edges.dtypes)
+        return joined(nodes, edges)
+
+    monkeypatch.setattr(graph, "connected_components", seen)
+    found = graph.artist_listener_components(busy_listeners(spark)).collect()
+    assert len(found) == 300 and {(r.component, r.component_size) for r in found} == {("a000", 300)}
+    assert set(kinds) == {"bigint"}
+
+
 def test_components_match_union_find(spark):
     nodes = spark.createDataFrame([(c,) for c in "abcdefgh"], "node string")
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("e", "f"), ("g", "f")], "src string, dst string")
