@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tunestar import specs
+from tunestar.plans import layout
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import new_workspace
 from tunestar.sources import tables
@@ -95,6 +96,14 @@ def test_fact_files_cover_narrow_time_ranges(spark, sf01):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_interleaved_order_takes_bits_of_all_columns_in_turn(spark):
+    values = [(float("-inf"), 5.0), (1.0, 1.0), (1.5, 2.0), (9.0, float("nan"))]
+    edges = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0]]
+    found = spark.createDataFrame(values, "a double, b double").select("a", layout.interleaved(["a", "b"], edges, 2).alias("z"))
+    # Bins 0 and 3, 0 and 0, 1 and 1, 3 and 3.
+    assert {r.a: r.z for r in found.collect()} == {float("-inf"): 0b1010, 1.0: 0, 1.5: 0b0011, 9.0: 0b1111}
+
+
 def test_interleaved_staging_lets_single_column_filters_skip_files(spark, sf01):
     wh = _wh(spark, 32)
     wh.load(tables.listen_events(spark, sf01), tables.song_records(spark, sf01), steps=("staging_events",))
