@@ -143,3 +143,16 @@ def test_one_file_is_read_by_several_tasks_with_right_line_numbers(spark, tmp_pa
     assert parts > 4
     assert {(r.line_no, r.body) for r in found if r.path.endswith("large.json")} == set(enumerate(lines, 1))
     assert sorted((r.line_no, r.body) for r in found if r.path.endswith("small.json")) == [(1, "one"), (2, ""), (3, "three")]
+
+
+def test_a_delivery_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = delivered(spark)
+    new_warehouse(spark).load_delivery(lines.mapInArrow(seen, lines.schema), fx.jsonpaths(spark))
+    assert read.value == lines.count()
