@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tunestar.operators import star
 from tunestar.plans import erasure, jobs, keyed, summary
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import new_workspace
@@ -95,3 +96,31 @@ def test_a_summary_counts_only_days_with_new_plays(spark, sf001):
     erasure.erase_closed_accounts(wh)
     summary.refresh(wh, again=True)
     assert right()
+
+
+def catalog_and_plays(spark, artists, plays):
+    """Made-up catalog of one song for each (artist id, name), and plays of the first song by artist name."""
+    records = [(1, a, f"S{i}", name, "Song" if i == 0 else f"Song {i}", 100.0) for i, (a, name) in enumerate(artists)]
+    songs = spark.createDataFrame(records, "num_songs long, artist_id string, song_id string, artist_name string, title string, duration double")
+    songs = songs.selectExpr("*", "0L as year", "'' as artist_location", "0D as artist_latitude", "0D as artist_longitude")
+    rows = [("NextSong", ts, user, "Song", 100, name, 1, "free", "here", "app") for ts, user, name in plays]
+    names = ("page", "ts", "userId", "song", "length", "artist", "sessionId", "level", "location", "userAgent")
+    return spark.createDataFrame(rows, list(names)), star.build_songs(songs), star.build_artists(songs)
+
+
+def test_plays_are_moved_once_however_many_artists_share_a_name(spark):
+    tables = catalog_and_plays(spark, [(f"A{i}", "Bo") for i in range(9)], [(5, "u", "Bo")] * 3 + [(6, "u", "Bo")])
+    facts = star.songplay_candidates(*tables)
+    assert facts.count() == 18
+    found = plan(facts)
+    assert "Generate explode(artist_ids" in found.split("Exchange")[0]  # above all exchanges
+
+
+def test_an_artist_with_two_names_has_one_fact_for_plays_of_both(spark):
+    tables = catalog_and_plays(spark, [("A1", "Bo"), ("A1", "Bob"), ("A2", "Bob"), ("A0", "Bo")], [(5, "u", "Bo"), (5, "u", "Bob"), (5, "v", "Bob")])
+    want = {("u", "A0"), ("u", "A1"), ("u", "A2"), ("v", "A1"), ("v", "A2")}
+    found = star.build_songplays(*tables).select("user_id", "artist_id", "songplay_id").collect()
+    assert {(r[0], r[1]) for r in found} == want and sorted(r[2] for r in found) == list(range(5))
+    known = star.songplay_candidates(*tables).where("artist_id = 'A1'")
+    fresh = star.numbered_songplays(star.songplay_matches(*tables), 7, known).select("user_id", "artist_id", "songplay_id").collect()
+    assert {(r[0], r[1]) for r in fresh} == {w for w in want if w[1] != "A1"} and sorted(r[2] for r in fresh) == [7, 8, 9]
