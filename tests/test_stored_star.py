@@ -124,3 +124,8 @@ def test_an_artist_with_two_names_has_one_fact_for_plays_of_both(spark):
     known = star.songplay_candidates(*tables).where("artist_id = 'A1'")
     fresh = star.numbered_songplays(star.songplay_matches(*tables), 7, known).select("user_id", "artist_id", "songplay_id").collect()
     assert {(r[0], r[1]) for r in fresh} == {w for w in want if w[1] != "A1"} and sorted(r[2] for r in fresh) == [7, 8, 9]
+
+
+def test_foreign_keys_are_checked_in_one_pass_over_the_fact(spark, sf001):
+    checked = jobs.check_foreign_keys(spark, sf001)
+    assert plan(checked).count("Generate explode(artist_ids") == 1
