@@ -84,3 +84,25 @@ def test_copies_are_found_and_other_texts_left_alone(spark):
     assert all(copies[250 + i] == i for i in range(50))
     right = [i for i in range(100) if copies.get(150 + i) == i]
     assert len(right) > 85 and len(copies) <= 150 and not any(i < 150 for i in copies)
+
+
+def test_classes_hold_every_alike_pair(spark):
+    """Texts made up for the test: originals and copies with so many edits that many pairs are just alike enough."""
+    random, walker = np.random.default_rng(11), fp.Walker()
+    texts = []
+    for size in (20, 60, 120, 130, 250, 300, 1000, 1020, 2000, 4000, 5000):
+        original = drawn(random, size)
+        for _ in range(25):
+            text = list(original)
+            for place in random.integers(0, size, int(random.integers(1, 7))):
+                text[place] = "#"
+            texts.append("".join(text)[: size - int(random.integers(0, size // 12))])
+    prints = walker.fingerprints(texts)
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and fp.likeness(prints[i], prints[j]) >= fp.ALIKE:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    found = fp.copies(spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string"))
+    assert {r.doc_id: r.copy_of for r in found.collect()} == {i: c for i, c in enumerate(classes) if c != i}
