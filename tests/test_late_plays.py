@@ -1,10 +1,13 @@
 """Late plays of delivered log files, made up for the test."""
 
+import datetime
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from tunestar.functions.text import delivery_day
 from tunestar.streaming import reports
 
 HOUR = 3_600_000
@@ -39,3 +42,11 @@ def test_each_file_is_read_once_and_its_late_plays_are_kept_over_restarts(spark,
     deliver(folder, 12, [NOON])
     found = reports.late_plays(spark, str(folder), str(tmp_path / "work"))
     assert {int(r.source_file[-8:-5]): (r.late_plays, r.max_lag_minutes) for r in found.collect()} == late | {12: (1, 600)}
+
+
+def test_delivery_day_is_searched_once_a_row(spark):
+    names = ["a/2025-11-07-events.json", "2025-11-08/2025-11-09.json", "none", "", None]
+    days = spark.createDataFrame([(n,) for n in names], "source_file string")
+    assert [r[0] for r in days.select(delivery_day()).collect()] == [datetime.date(2025, 11, 7), datetime.date(2025, 11, 8), None, None, None]
+    assert delivery_day()._jc.toString().count("regexp") == 1
+    assert days.where(delivery_day() > F.lit(datetime.date(2025, 11, 7))).count() == 1
