@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tunestar.functions.text import is_listener, is_play
@@ -239,3 +240,18 @@ def test_recommendations_reach_past_a_heavy_listeners_played_songs(spark):
         by_user[r.user_id].add(r.song_id)
     assert by_user["heavy"] == {"S26", "S27", "S28", "S29"}
     assert len(by_user["light"]) == 10 and not by_user["light"] & {"S00", "S01"}
+
+
+def test_songs_are_scored_in_tiles_that_return_only_the_best_unplayed():
+    """Scores are made up; the tile must agree with sorting all scores, however many songs were played."""
+    draw = np.random.default_rng(5)
+    wishes, traits = (draw.integers(-9, 9, (n, 4)).astype(np.float32) for n in (30, 900))
+    played = [(u, i) for u in range(30) for i in draw.permutation(900)[: 30 * u]]
+    rows = [(u, -1, w.tolist()) for u, w in enumerate(wishes)] + [(-1, i, t.tolist()) for i, t in enumerate(traits)]
+    rows += [(u, int(i), None) for u, i in played]
+    uix, iix, features = zip(*rows)
+    tile = pa.table({"uix": pa.array(uix, pa.int32()), "iix": pa.array(iix, pa.int32()), "features": pa.array(features, pa.list_(pa.float32()))})
+    scores, heard = wishes @ traits.T, set(played)
+    want = [(u, i, scores[u, i]) for u in range(30) for i in sorted((i for i in range(900) if (u, i) not in heard), key=lambda i: (-scores[u, i], i))[:10]]
+    found = ml._best_of_tile(tile, 10)
+    assert list(zip(*(found[c].to_pylist() for c in ("uix", "iix", "score")))) == want
