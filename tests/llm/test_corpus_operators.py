@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,23 @@ def test_texts_like_a_shortened_copy_only_join_its_class(spark):
     assert {(r.class_id, r.copies) for r in neardup.near_duplicates(docs).collect()} == {(0, len(texts))}
 
 
+def test_a_tile_returns_fewer_links_than_texts_however_many_pairs_are_alike():
+    """Made-up texts: three groups of near copies, all pairs within a group similar, and texts just below the threshold."""
+    texts = []
+    for group in range(3):
+        words = [f"g{group}w{i}" for i in range(300)]
+        texts += [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(0, 300, 5)]
+        texts.append(" ".join([w for i, w in enumerate(words) if i % 100 > 25]))
+    ids = np.arange(len(texts))
+    raw = text.raw_texts(pa.array(texts))
+    sketch = text.mixed(neardup.bands_of(*text.weighted_shingles(raw, text.hash_memory()), len(raw))[2]).astype(np.uint8)
+    every = pa.array(np.ones(len(texts), bool))
+    tile = pa.table({"id": ids, "component": ids, "outside": every, "asks": every, "answers": every, "sketch": [x.tobytes() for x in sketch], "text": texts})
+    links = neardup.links_of_tile(tile, 0.8).to_pylist()
+    assert len(links) == 3 * 59
+    assert all(link["src"] // 61 == link["dst"] // 61 and 60 not in (link["src"] % 61, link["dst"] % 61) for link in links)
+
+
 def test_registers_agree_as_often_as_the_weighted_similarity_says():
     one, two = {1: 1, 2: 5, 3: 2, 4: 1, 5: 9}, {2: 4, 3: 2, 4: 6, 5: 3, 6: 2}
     shared = one.keys() & two.keys()
